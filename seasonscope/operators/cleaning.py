@@ -48,8 +48,9 @@ def fill_blanks(df: DataFrame, int_cols: list[str], double_cols: list[str]) -> D
     return df.withColumns(fills)
 
 
-def dedup_season_stats(stats: DataFrame, spec: PanelSpec = TYPED) -> DataFrame:
-    """One row per (league, year, name) of the typed feed, blanks filled.
+def dedup_season_stats(stats: DataFrame, spec: PanelSpec = TYPED, fill: bool = True) -> DataFrame:
+    """One row per (league, year, name) of the typed feed, blanks filled
+    unless ``fill`` is false.
 
     Preference: the whole-season ``TOT`` row; else most games; then team
     code; then the latest arrival; then the smallest values in column order.
@@ -66,7 +67,9 @@ def dedup_season_stats(stats: DataFrame, spec: PanelSpec = TYPED) -> DataFrame:
     keys = ["league", "year", "name"]
     payload = DESCRIPTIVE
     kept = keep_first_by(strip_name_marker(stats), keys, order, [*payload, *measures])
-    return fill_blanks(kept, ["gs"], ["mp", *measures]).select(*spec.row_cols)
+    if fill:
+        kept = fill_blanks(kept, ["gs"], ["mp", *measures])
+    return kept.select(*spec.row_cols)
 
 
 def current_records(stats: DataFrame, spec: PanelSpec = TYPED) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cleaning, scoring
+from ..operators import careers, cleaning, curves, features, profile, scoring
 from ..sources import tables
 from ..spec import TYPED
 
@@ -62,3 +62,111 @@ def composite_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full scored panel of the typed feed."""
     return scored_panel(spark, data_dir)
+
+
+# ---------------------------------------------------------------- profiles
+
+ATTACHED_MEASURES = ["fgp", "ftp", "fg3", "trb", "ast", "stl", "blk", "tov", "pts"]
+
+
+def attach_season_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row and scored measure with its league season's statistics."""
+    return profile.attach_group_statistics(clean_panel(spark, data_dir), list(TYPED.group),
+                                           TYPED.keys, ATTACHED_MEASURES)
+
+
+def season_measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five statistics and a missing count per league season and raw measure."""
+    kept = cleaning.dedup_season_stats(tables.season_stats(spark, data_dir), TYPED, fill=False)
+    return profile.measure_profile(kept, list(TYPED.group), list(TYPED.measures))
+
+
+def score_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of the intermediate category scores per league season."""
+    return profile.score_profile(clean_panel(spark, data_dir), TYPED)
+
+
+# ----------------------------------------------------------------- careers
+
+def players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored panel with experience."""
+    return careers.add_experience(scored_panel(spark, data_dir), TYPED)
+
+
+def youngest_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return careers.youngest_age(clean_panel(spark, data_dir), TYPED)
+
+
+def player_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players(spark, data_dir)
+
+
+def first_season_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return careers.first_season_cohort(clean_panel(spark, data_dir), TYPED)
+
+
+def exclude_first_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return careers.exclude_first_cohort(players(spark, data_dir), TYPED)
+
+
+def career_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return careers.career_history(players(spark, data_dir), TYPED)
+
+
+def successive_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = careers.with_successive_deltas(players(spark, data_dir), TYPED)
+    return rows.select("league", "name", "year", "exp", "deltaz", "deltan")
+
+
+def season_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = careers.with_ordinal(players(spark, data_dir), TYPED)
+    return rows.select("league", "name", "year", "exp", "ordinal")
+
+
+def career_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return careers.career_gaps(clean_panel(spark, data_dir), TYPED)
+
+
+def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = cleaning.current_records(tables.season_stats(spark, data_dir), TYPED)
+    return careers.career_summary(players(spark, data_dir), records, TYPED)
+
+
+def career_best_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return careers.career_best_season(players(spark, data_dir), TYPED)
+
+
+# ------------------------------------------------------------------ curves
+
+def age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = careers.with_successive_deltas(players(spark, data_dir), TYPED)
+    return curves.value_delta_curve(rows, "age", "age")
+
+
+def experience_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = careers.with_successive_deltas(players(spark, data_dir), TYPED)
+    return curves.value_delta_curve(rows, "exp", "experience")
+
+
+def experience_curve_excluding_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    kept = careers.exclude_first_cohort(players(spark, data_dir), TYPED)
+    return curves.value_delta_curve(careers.with_successive_deltas(kept, TYPED), "exp", "experience")
+
+
+# ---------------------------------------------------------------- features
+
+def previous_season_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.previous_period_changes(players(spark, data_dir), spec=TYPED)
+
+
+def future_placeholders(spark: SparkSession, data_dir: str, horizon: int | None = None) -> DataFrame:
+    return features.future_placeholders(players(spark, data_dir), horizon, TYPED)
+
+
+def panel_with_horizon(spark: SparkSession, data_dir: str, horizon: int | None = None) -> DataFrame:
+    panel = players(spark, data_dir)
+    return features.append_future(panel, features.future_placeholders(panel, horizon, TYPED))
+
+
+def lag_feature_table(spark: SparkSession, data_dir: str, horizon: int | None = None) -> DataFrame:
+    return features.lag_features(panel_with_horizon(spark, data_dir, horizon), TYPED)

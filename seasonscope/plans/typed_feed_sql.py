@@ -89,3 +89,159 @@ MAXABS_NORMALIZED_SCORES = "WITH" + SCORED_CTE + (
     "\nSELECT league, year, name, " + ", ".join(f"n{c}" for c in _ALLZ) + " FROM scored")
 COMPOSITE_TOTALS = "WITH" + SCORED_CTE + "\nSELECT league, year, name, ztot, ntot FROM scored"
 SCORE_SEASON_STATS = "WITH" + SCORED_CTE + f"\nSELECT {_ROW}, {_SCORE_COLS} FROM scored"
+
+# --------------------------------------------------------------- profiles
+
+
+def _union(template: str, items: list[tuple[str, str]]) -> str:
+    return "\n  UNION ALL ".join(template.format(label=label, col=col) for label, col in items)
+
+
+_ATTACHED = ["fgp", "ftp", "fg3", "trb", "ast", "stl", "blk", "tov", "pts"]
+
+ATTACH_SEASON_STATISTICS = "WITH" + DEDUP_CTE + f""",
+long_rows AS (
+  {_union("SELECT league, year, name, '{label}' AS measure, CAST({col} AS DOUBLE) AS value FROM dedup",
+          [(m, m) for m in _ATTACHED])})
+SELECT league, year, name, measure, value,
+  count(*) OVER g AS group_rows, avg(value) OVER g AS group_mean, stddev_pop(value) OVER g AS group_stdev,
+  max(value) OVER g AS group_max, min(value) OVER g AS group_min
+FROM long_rows WINDOW g AS (PARTITION BY league, year, measure)"""
+
+SEASON_MEASURE_PROFILE = "WITH" + DEDUP_RAW_CTE + f""",
+long_rows AS (
+  {_union("SELECT league, year, '{label}' AS measure, CASE WHEN isnan({col}) THEN NULL ELSE {col} END AS v FROM dedup_raw",
+          [(m, m) for m in _M])})
+SELECT league, year, measure, count(v) AS n, count(*) - count(v) AS missing,
+  avg(v) AS mean, stddev_pop(v) AS stdev, max(v) AS max, min(v) AS min
+FROM long_rows GROUP BY league, year, measure"""
+
+_PROFILED = [("FG", "fg_impact"), ("FT", "ft_impact")] + [(n.upper(), f"z{n}") for n, _, _ in _PLAIN]
+
+SCORE_PROFILE = "WITH" + SCORED_CTE + f""",
+long_rows AS (
+  {_union("SELECT league, year, '{label}' AS category, {col} AS v FROM scored", _PROFILED)})
+SELECT league, year, category, count(v) AS n, avg(v) AS mean, stddev_pop(v) AS stdev, max(v) AS max, min(v) AS min
+FROM long_rows GROUP BY league, year, category"""
+
+# ---------------------------------------------------------------- careers
+
+PLAYERS_CTE = SCORED_CTE + f""",
+players AS (
+  SELECT CAST(age - min(age) OVER (PARTITION BY league, name) AS INTEGER) AS exp, {_ROW}, {_SCORE_COLS}
+  FROM scored)"""
+
+COHORT_CTE = PLAYERS_CTE + """,
+cohort AS (
+  SELECT DISTINCT league, name FROM dedup d
+  WHERE year = (SELECT min(year) FROM dedup f WHERE f.league = d.league)),
+remaining AS (
+  SELECT * FROM players p
+  WHERE NOT EXISTS (SELECT 1 FROM cohort c WHERE c.league = p.league AND c.name = p.name))"""
+
+YOUNGEST_AGE = "WITH" + DEDUP_CTE + "\nSELECT league, name, min(age) AS min_age FROM dedup GROUP BY league, name"
+PLAYER_EXPERIENCE = "WITH" + PLAYERS_CTE + "\nSELECT * FROM players"
+FIRST_SEASON_COHORT = "WITH" + COHORT_CTE + "\nSELECT league, name FROM cohort"
+EXCLUDE_FIRST_COHORT = "WITH" + COHORT_CTE + "\nSELECT * FROM remaining"
+
+_ZLIST = "[" + ", ".join(f"z{c}" for c in _ALLZ) + "]"
+CAREER_HISTORY = "WITH" + PLAYERS_CTE + f"""
+SELECT league, name,
+  list({{'exp': exp, 'year': year, 'age': age, 'ztot': ztot, 'ntot': ntot, 'z': {_ZLIST}}}
+       ORDER BY exp NULLS LAST, year) AS seasons
+FROM players GROUP BY league, name"""
+
+_CAREER_W = "WINDOW w AS (PARTITION BY league, name ORDER BY exp NULLS LAST, year)"
+DELTAS_CTE = PLAYERS_CTE + f""",
+deltas AS (
+  SELECT *, ztot - lag(ztot) OVER w AS deltaz, ntot - lag(ntot) OVER w AS deltan
+  FROM players {_CAREER_W})"""
+
+SUCCESSIVE_DELTAS = "WITH" + DELTAS_CTE + "\nSELECT league, name, year, exp, deltaz, deltan FROM deltas"
+SEASON_ORDINALS = "WITH" + PLAYERS_CTE + f"""
+SELECT league, name, year, exp, CAST(row_number() OVER w - 1 AS INTEGER) AS ordinal FROM players {_CAREER_W}"""
+
+
+def _curve(source: str, key: str, out: str) -> str:
+    parts = []
+    for name, col in [("valuez", "ztot"), ("valuen", "ntot"), ("deltaz", "deltaz"), ("deltan", "deltan")]:
+        parts.append(f"count({col}) AS {name}_count, avg({col}) AS {name}_mean, stddev_pop({col}) AS {name}_stdev, "
+                     f"max({col}) AS {name}_max, min({col}) AS {name}_min")
+    return f"SELECT {key} AS {out}, " + ",\n  ".join(parts) + f"\nFROM {source} WHERE {key} IS NOT NULL GROUP BY {key}"
+
+
+AGE_CURVE = "WITH" + DELTAS_CTE + "\n" + _curve("deltas", "age", "age")
+EXPERIENCE_CURVE = "WITH" + DELTAS_CTE + "\n" + _curve("deltas", "exp", "experience")
+EXPERIENCE_CURVE_EXCLUDING_COHORT = "WITH" + COHORT_CTE + f""",
+kept_deltas AS (
+  SELECT *, ztot - lag(ztot) OVER w AS deltaz, ntot - lag(ntot) OVER w AS deltan
+  FROM remaining {_CAREER_W})
+""" + _curve("kept_deltas", "exp", "experience")
+
+CAREER_GAPS = "WITH" + DEDUP_CTE + """,
+gaps AS (SELECT *, year - lag(year) OVER (PARTITION BY league, name ORDER BY year) - 1 AS gap FROM dedup)
+SELECT league, name, count(*) AS seasons, min(year) AS first_year, max(year) AS last_year,
+  CAST(max(year) - min(year) + 1 - count(*) AS INTEGER) AS missed,
+  CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap
+FROM gaps GROUP BY league, name"""
+
+PLAYER_CAREER_SUMMARY = "WITH" + PLAYERS_CTE + f""",
+records AS ({UPSERT_LATE_CORRECTIONS}),
+teams AS (SELECT league, name, count(DISTINCT team) AS teams FROM records WHERE team <> 'TOT' GROUP BY league, name)
+SELECT p.league, p.name, count(*) AS seasons, min(year) AS first_year, max(year) AS last_year, max(exp) AS max_exp,
+  coalesce(any_value(t.teams), 0) AS teams, avg(ztot) AS mean_ztot, max(ntot) AS best_ntot
+FROM players p LEFT JOIN teams t ON t.league = p.league AND t.name = p.name
+GROUP BY p.league, p.name"""
+
+CAREER_BEST_SEASON = "WITH" + PLAYERS_CTE + """
+SELECT league, name, year, age, exp, ztot, ntot FROM (
+  SELECT *, row_number() OVER (PARTITION BY league, name ORDER BY ztot DESC, year) AS r
+  FROM players WHERE ztot IS NOT NULL) WHERE r = 1"""
+
+# --------------------------------------------------------------- features
+
+_LAGGED = ["ztot", "ntot", "zfg", "zft", "z3p", "ztrb", "zast", "zstl", "zblk", "ztov", "zpts"]
+
+
+def _changes(fill: bool) -> str:
+    out = []
+    for m in _LAGGED:
+        if fill:
+            out.append(f"coalesce(p.{m}, 0.0) AS {m}0, c.{m}, coalesce(c.{m} - p.{m}, 0.0) AS {m}diff")
+        else:
+            out.append(f"p.{m} AS {m}0, c.{m}, c.{m} - p.{m} AS {m}diff")
+    return ",\n  ".join(out)
+
+
+PREVIOUS_SEASON_CHANGES = "WITH" + PLAYERS_CTE + f"""
+SELECT c.league, c.name, c.year,
+  {_changes(False)}
+FROM players c JOIN players p ON p.league = c.league AND p.name = c.name AND p.year = c.year - 1"""
+
+FUTURE_CTE = PLAYERS_CTE + """,
+horizon AS (SELECT max(year) + 1 AS h FROM players),
+future AS (
+  SELECT DISTINCT league, name, CAST(h AS INTEGER) AS year, age + 1 AS age, exp + 1 AS exp
+  FROM players, horizon WHERE year = h - 1)"""
+
+FUTURE_PLACEHOLDERS = "WITH" + FUTURE_CTE + "\nSELECT league, name, year, age, exp FROM future"
+
+_PANEL_TYPES = {"exp": "INTEGER", "league": "VARCHAR", "year": "INTEGER", "name": "VARCHAR",
+                "position": "VARCHAR", "age": "INTEGER", "team": "VARCHAR", "gp": "INTEGER", "gs": "INTEGER"}
+_PANEL_COLS = ["exp", *_ROW.split(", "), *_SCORE_COLS.split(", ")]
+_PLACEHOLDER_ROW = ", ".join(
+    c if c in ("exp", "league", "year", "name", "age") else f"CAST(NULL AS {_PANEL_TYPES.get(c, 'DOUBLE')}) AS {c}"
+    for c in _PANEL_COLS)
+
+HORIZON_CTE = FUTURE_CTE + f""",
+with_future AS (
+  SELECT * FROM players
+  UNION
+  SELECT {_PLACEHOLDER_ROW} FROM future)"""
+
+PANEL_WITH_HORIZON = "WITH" + HORIZON_CTE + "\nSELECT * FROM with_future"
+
+LAG_FEATURE_TABLE = "WITH" + HORIZON_CTE + f"""
+SELECT c.league, c.name, c.year, c.age, c.exp, c.team, c.gp, c.gs, c.mp,
+  {_changes(True)}
+FROM with_future c JOIN with_future p ON p.league = c.league AND p.name = c.name AND p.year = c.year - 1"""
