@@ -7,8 +7,9 @@ returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import careers, cleaning, curves, features, profile, scoring
+from ..operators import careers, cleaning, curves, features, forecast, profile, quality, scoring, similarity
 from ..sources import tables
 from ..spec import TYPED
 
@@ -170,3 +171,192 @@ def panel_with_horizon(spark: SparkSession, data_dir: str, horizon: int | None =
 
 def lag_feature_table(spark: SparkSession, data_dir: str, horizon: int | None = None) -> DataFrame:
     return features.lag_features(panel_with_horizon(spark, data_dir, horizon), TYPED)
+
+
+# -------------------------------------------------------------- similarity
+
+def comparable_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players whose history is known: the first season's cohort removed."""
+    return careers.exclude_first_cohort(players(spark, data_dir), TYPED)
+
+
+def career_prefix_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.prefix_vectors(players(spark, data_dir), TYPED)
+
+
+def trajectory_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.trajectory_similarity(comparable_players(spark, data_dir), TYPED)
+
+
+def nearest_careers_top_k(spark: SparkSession, data_dir: str, k_top: int = 5) -> DataFrame:
+    return similarity.nearest(trajectory_similarity(spark, data_dir), k_top)
+
+
+def longest_known_career(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The comparable player with the most seasons (ties by league, name)."""
+    counts = comparable_players(spark, data_dir).groupBy("league", "name").count()
+    row = counts.orderBy(F.col("count").desc(), "league", "name").first()
+    return row["league"], row["name"]
+
+
+def similar_to_player(spark: SparkSession, data_dir: str, league: str | None = None,
+                      name: str | None = None, k_top: int = 10) -> DataFrame:
+    """Closest careers to one player (by default the longest known career)."""
+    if league is None or name is None:
+        league, name = longest_known_career(spark, data_dir)
+    return similarity.similar_to_player(comparable_players(spark, data_dir), league,
+                                        name.replace("*", ""), k_top, TYPED)
+
+
+# ----------------------------------------------------------------- reports
+
+def best_season_per_league_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = scored_panel(spark, data_dir).where(F.col("ntot").isNotNull())
+    return quality.top_in_group(scored, ["league", "year"], F.col("ntot").desc(),
+                                ["league", "year", "name", "team", "ntot", "ztot"])
+
+
+def most_improved_per_league_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    changes = previous_season_changes(spark, data_dir).where(F.col("ztotdiff").isNotNull())
+    return quality.top_in_group(changes, ["league", "year"], F.col("ztotdiff").desc(),
+                                ["league", "year", "name", "ztot0", "ztot", "ztotdiff"])
+
+
+def traded_player_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.traded_player_reconciliation(upsert_late_corrections(spark, data_dir))
+
+
+def suspected_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.suspected_namesakes(upsert_late_corrections(spark, data_dir))
+
+
+def season_column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_coverage(tables.season_stats(spark, data_dir), ["league", "year"],
+                                   ["gs", "mp", *TYPED.measures])
+
+
+CONSTANT_INPUTS = ["fg_impact", "ft_impact", "fg3", "trb", "ast", "stl", "blk", "tov", "pts"]
+
+
+def constant_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = scoring.ratio_impacts(clean_panel(spark, data_dir), TYPED)
+    return quality.constant_inputs(rows, ["league", "year"], CONSTANT_INPUTS)
+
+
+LEADER_MEASURES = ["pts", "trb", "ast", "stl", "blk"]
+
+
+def season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.season_leaders(clean_panel(spark, data_dir), LEADER_MEASURES, TYPED)
+
+
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.score_quantiles(scored_panel(spark, data_dir), "ztot", TYPED)
+
+
+def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    stats = cleaning.strip_name_marker(tables.season_stats(spark, data_dir))
+    return quality.distinct_players(stats, TYPED)
+
+
+# --------------------------------------------------------------- forecasts
+
+DEFAULT_TARGET = "zpts"
+
+
+def forecast_split(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET,
+                   horizon: int | None = None) -> DataFrame:
+    """Training and horizon rows of one target, the target renamed label."""
+    lag = lag_feature_table(spark, data_dir)
+    h = horizon if horizon is not None else features.last_period(lag, TYPED)
+    rows = forecast.split_rows(forecast.target_rows(lag, [target]), h)
+    return rows.select("league", "name", "year", "exp", "mp", "lag", "label", "split")
+
+
+def _training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int]:
+    """Long lag table of all targets, its usable training rows, and the horizon."""
+    lag = lag_feature_table(spark, data_dir)
+    h = features.last_period(lag, TYPED)
+    rows = forecast.target_rows(lag)
+    return rows, forecast.usable(rows.where(F.col("year") < h)), h
+
+
+def _moments_by_target(train: DataFrame) -> dict:
+    return {r["target"]: forecast.to_moments(r) for r in forecast.moments_table(train, ["target"]).collect()}
+
+
+def fit_linear_per_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unregularised least squares per target: label ~ exp + lag."""
+    _, train, _ = _training(spark, data_dir)
+    out = []
+    for target, m in sorted(_moments_by_target(train).items()):
+        fit = forecast.fit_least_squares(m)
+        out.append((target, m.n, fit.intercept, fit.coef[0], fit.coef[1]))
+    schema = "target string, n long, intercept double, coef_exp double, coef_lag double"
+    return spark.createDataFrame(out, schema)
+
+
+def fit_elastic_net_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of every elastic-net setting for every target."""
+    _, train, _ = _training(spark, data_dir)
+    out = []
+    for target, m in sorted(_moments_by_target(train).items()):
+        for s in forecast.GRID:
+            fit = forecast.fit_elastic_net(m, s)
+            out.append((target, s.reg_param, s.elastic_net, s.fit_intercept, m.n, fit.intercept, *fit.coef))
+    schema = ("target string, reg_param double, elastic_net double, fit_intercept boolean, n long, "
+              "intercept double, coef_exp double, coef_lag double")
+    return spark.createDataFrame(out, schema)
+
+
+TUNED_SCHEMA = ("target string, reg_param double, elastic_net double, fit_intercept boolean, "
+                "validation_rmse double, n_fit long, n_validation long, n long, "
+                "intercept double, coef_exp double, coef_lag double")
+
+
+def tuned_table(spark: SparkSession, models: dict) -> DataFrame:
+    rows = [(t.target, t.setting.reg_param, t.setting.elastic_net, t.setting.fit_intercept, t.validation_rmse,
+             t.n_fit, t.n_validation, t.n, t.fit.intercept, *t.fit.coef) for t in models.values()]
+    return spark.createDataFrame(sorted(rows), TUNED_SCHEMA)
+
+
+def tune_linear_per_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target: the chosen elastic-net setting, its hold-out RMSE and the
+    coefficients refitted on all training rows."""
+    _, train, _ = _training(spark, data_dir)
+    return tuned_table(spark, forecast.tune(train))
+
+
+def forecast_next_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tuned per-target forecasts for every horizon row."""
+    rows, train, h = _training(spark, data_dir)
+    models = forecast.tune(train)
+    scored = forecast.predict(rows.where(F.col("year") == h), models, forecast.feature_means(train))
+    return scored.select("target", "league", "name", "year", "prediction", "label")
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, backtest_year: int | None = None) -> DataFrame:
+    """Train before an observed season, forecast it, report RMSE per target."""
+    lag = lag_feature_table(spark, data_dir)
+    rows = forecast.target_rows(lag)
+    b = backtest_year if backtest_year is not None else features.last_period(players(spark, data_dir), TYPED)
+    train = forecast.usable(rows.where(F.col("year") < b))
+    models = forecast.tune(train)
+    tested = forecast.predict(rows.where(F.col("year") == b), models, forecast.feature_means(train))
+    return forecast.rmse_by_target(tested)
+
+
+def persistence_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in forecasts: next value predicted as last season's value."""
+    rows = forecast.target_rows(lag_feature_table(spark, data_dir))
+    return rows.withColumn("prediction", F.col("lag"))
+
+
+def sum_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.sum_forecasts(persistence_forecasts(spark, data_dir), ["league", "name", "year"])
+
+
+def regression_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = persistence_forecasts(spark, data_dir)
+    h = features.last_period(rows, TYPED)
+    return forecast.rmse_by_target(rows.where(F.col("year") < h))

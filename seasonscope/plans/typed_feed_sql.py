@@ -245,3 +245,146 @@ LAG_FEATURE_TABLE = "WITH" + HORIZON_CTE + f"""
 SELECT c.league, c.name, c.year, c.age, c.exp, c.team, c.gp, c.gs, c.mp,
   {_changes(True)}
 FROM with_future c JOIN with_future p ON p.league = c.league AND p.name = c.name AND p.year = c.year - 1"""
+
+# ------------------------------------------------------------- similarity
+
+_CAREER_ORDER = "PARTITION BY league, name ORDER BY exp NULLS LAST, year"
+
+
+def _vectors(source: str) -> str:
+    return f"""
+  SELECT league, name, CAST(row_number() OVER ({_CAREER_ORDER}) - 1 AS INTEGER) AS k, year,
+    flatten(list({_ZLIST}) OVER ({_CAREER_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS vector
+  FROM {source}"""
+
+
+CAREER_PREFIX_VECTORS = "WITH" + PLAYERS_CTE + "\n" + _vectors("players")
+
+SIMILAR_CTE = COHORT_CTE + f""",
+vec AS ({_vectors("remaining")}),
+career_pairs AS (
+  SELECT a.league, a.k AS experience, a.year, a.name, b.name AS similar_player,
+    sqrt(list_reduce(list_transform(range(1, len(a.vector) + 1),
+                                    lambda i: (a.vector[i] - b.vector[i]) * (a.vector[i] - b.vector[i])),
+                     lambda acc, x: acc + x)) / sqrt(len(a.vector)) AS similarity_score
+  FROM vec a JOIN vec b ON a.league = b.league AND a.k = b.k AND a.name <> b.name)"""
+
+TRAJECTORY_SIMILARITY = "WITH" + SIMILAR_CTE + "\nSELECT * FROM career_pairs"
+
+NEAREST_CAREERS_TOP_K = "WITH" + SIMILAR_CTE + """
+SELECT league, experience, name, rank, similar_player, similarity_score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY league, experience, name
+                                    ORDER BY similarity_score, similar_player) AS INTEGER) AS rank
+  FROM career_pairs WHERE similarity_score IS NOT NULL) WHERE rank <= 5"""
+
+SIMILAR_TO_PLAYER = "WITH" + SIMILAR_CTE + """,
+chosen AS (
+  SELECT league, name FROM remaining GROUP BY league, name
+  ORDER BY count(*) DESC, league, name LIMIT 1),
+mine AS (
+  SELECT s.* FROM career_pairs s JOIN chosen c ON s.league = c.league AND s.name = c.name
+  WHERE s.similarity_score IS NOT NULL),
+latest AS (SELECT * FROM mine WHERE experience = (SELECT max(experience) FROM mine))
+SELECT similar_player, experience, similarity_score, rank FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY similarity_score, similar_player) AS INTEGER) AS rank FROM latest)
+WHERE rank <= 10"""
+
+# ---------------------------------------------------------------- reports
+
+BEST_SEASON_PER_LEAGUE_YEAR = "WITH" + SCORED_CTE + """
+SELECT league, year, name, team, ntot, ztot FROM (
+  SELECT *, rank() OVER (PARTITION BY league, year ORDER BY ntot DESC) AS r FROM scored WHERE ntot IS NOT NULL)
+WHERE r = 1"""
+
+MOST_IMPROVED_PER_LEAGUE_YEAR = "WITH" + PLAYERS_CTE + f""",
+changes AS (
+  SELECT c.league, c.name, c.year,
+    {_changes(False)}
+  FROM players c JOIN players p ON p.league = c.league AND p.name = c.name AND p.year = c.year - 1)
+SELECT league, year, name, ztot0, ztot, ztotdiff FROM (
+  SELECT *, rank() OVER (PARTITION BY league, year ORDER BY ztotdiff DESC) AS r
+  FROM changes WHERE ztotdiff IS NOT NULL) WHERE r = 1"""
+
+TRADED_PLAYER_RECONCILIATION = f"""
+WITH records AS ({UPSERT_LATE_CORRECTIONS})
+SELECT league, year, name, max(gp) FILTER (WHERE team = 'TOT') AS tot_gp,
+  count(*) FILTER (WHERE team <> 'TOT') AS team_rows,
+  CAST(sum(gp) FILTER (WHERE team <> 'TOT') AS BIGINT) AS team_gp,
+  coalesce(count(*) FILTER (WHERE team <> 'TOT') > 0
+           AND max(gp) FILTER (WHERE team = 'TOT') = sum(gp) FILTER (WHERE team <> 'TOT'), false) AS consistent
+FROM records GROUP BY league, year, name HAVING count(*) FILTER (WHERE team = 'TOT') > 0"""
+
+SUSPECTED_NAMESAKES = f"""
+WITH records AS ({UPSERT_LATE_CORRECTIONS})
+SELECT league, year, name, count(*) AS team_rows, count(DISTINCT age) AS ages, list_sort(list(DISTINCT team)) AS teams
+FROM records GROUP BY league, year, name
+HAVING count(*) FILTER (WHERE team = 'TOT') = 0 AND count(*) >= 2"""
+
+_COVERED = ["gs", "mp", *_M]
+SEASON_COLUMN_COVERAGE = f"""
+SELECT league, year, count(*) AS rows,
+  CAST({" + ".join(f"count(*) - count({c})" for c in _COVERED)} AS BIGINT) AS null_values,
+  list_filter([{", ".join(f"CASE WHEN count({c}) = 0 THEN '{c}' END" for c in _COVERED)}], lambda x: x IS NOT NULL)
+    AS empty_columns
+FROM season_stats GROUP BY league, year"""
+
+_CONSTANT = ["fg_impact", "ft_impact", "fg3", "trb", "ast", "stl", "blk", "tov", "pts"]
+CONSTANT_CATEGORIES = "WITH" + SCORED_CTE + f"""
+SELECT * FROM (
+  SELECT league, year, count(*) AS rows,
+    list_filter([{", ".join(f"CASE WHEN max({c}) = min({c}) THEN '{c}' END" for c in _CONSTANT)}],
+                lambda x: x IS NOT NULL) AS constant
+  FROM scored GROUP BY league, year) WHERE len(constant) > 0"""
+
+SEASON_LEADERS = "WITH" + DEDUP_CTE + f""",
+long_rows AS (
+  {_union("SELECT league, year, '{label}' AS measure, name, team, CAST({col} AS DOUBLE) AS value FROM dedup",
+          [(m, m) for m in ["pts", "trb", "ast", "stl", "blk"]])})
+SELECT league, year, measure, name, team, value FROM (
+  SELECT *, rank() OVER (PARTITION BY league, year, measure ORDER BY value DESC) AS r FROM long_rows)
+WHERE r = 1"""
+
+# -------------------------------------------------------------- forecasts
+
+_TARGETS = ["zfg", "zft", "z3p", "ztrb", "zast", "zstl", "zblk", "ztov", "zpts"]
+
+LAG_CTE = HORIZON_CTE + f""",
+lagged AS (
+  SELECT c.league, c.name, c.year, c.age, c.exp, c.team, c.gp, c.gs, c.mp,
+    {_changes(True)}
+  FROM with_future c JOIN with_future p ON p.league = c.league AND p.name = c.name AND p.year = c.year - 1),
+long_targets AS (
+  {_union("SELECT '{label}' AS target, league, name, year, exp, mp, {col}0 AS lag, {col} AS label FROM lagged",
+          [(t, t) for t in _TARGETS])})"""
+
+FORECAST_SPLIT = "WITH" + LAG_CTE + """
+SELECT league, name, year, exp, mp, lag, label, CASE WHEN year < h THEN 'train' ELSE 'test' END AS split
+FROM long_targets, (SELECT max(year) AS h FROM lagged) WHERE target = 'zpts' AND year <= h"""
+
+FIT_LINEAR_PER_TARGET = "WITH" + LAG_CTE + """,
+train AS (
+  SELECT * FROM long_targets WHERE year < (SELECT max(year) FROM lagged)
+    AND label IS NOT NULL AND lag IS NOT NULL AND exp IS NOT NULL),
+m AS (
+  SELECT target, count(*) AS n, avg(exp) AS m0, avg(lag) AS m1, avg(label) AS my,
+    var_pop(exp) AS c00, var_pop(lag) AS c11, covar_pop(exp, lag) AS c01,
+    covar_pop(exp, label) AS c0y, covar_pop(lag, label) AS c1y
+  FROM train GROUP BY target),
+solved AS (
+  SELECT *, CASE WHEN n >= 3 AND abs(c00 * c11 - c01 * c01) > 1e-12 * abs(c00 * c11)
+                 THEN (c0y * c11 - c01 * c1y) / (c00 * c11 - c01 * c01) END AS b0,
+            CASE WHEN n >= 3 AND abs(c00 * c11 - c01 * c01) > 1e-12 * abs(c00 * c11)
+                 THEN (c00 * c1y - c01 * c0y) / (c00 * c11 - c01 * c01) END AS b1
+  FROM m)
+SELECT target, n, my - b0 * m0 - b1 * m1 AS intercept, b0 AS coef_exp, b1 AS coef_lag FROM solved"""
+
+SUM_FORECASTS = "WITH" + LAG_CTE + """
+SELECT league, name, year,
+  CASE WHEN count(lag) = count(*) THEN sum(lag) END AS prediction,
+  CASE WHEN count(label) = count(*) THEN sum(label) END AS label
+FROM long_targets GROUP BY league, name, year HAVING count(DISTINCT target) = 9"""
+
+REGRESSION_ERROR = "WITH" + LAG_CTE + """
+SELECT target, count(label) FILTER (WHERE lag IS NOT NULL) AS n,
+  sqrt(avg((lag - label) * (lag - label))) AS rmse
+FROM long_targets WHERE year < (SELECT max(year) FROM lagged) GROUP BY target"""
