@@ -97,3 +97,19 @@ def current_records(stats: DataFrame, spec: PanelSpec = TYPED) -> DataFrame:
 def merge_current(target: DataFrame, updates: DataFrame, spec: PanelSpec = TYPED) -> DataFrame:
     """Upsert ``updates`` into a current-record table by key."""
     return current_records(target.unionByName(updates), spec)
+
+
+def dedup_file_records(records: DataFrame, spec: PanelSpec) -> DataFrame:
+    """One row per (league, year, name) of parsed season-file records, blanks
+    filled.  Preference: the ``TOT`` row; else most games (NULL last); then
+    team code; then the line text (with ``*`` removed) that sorts first.
+    Sheets and re-delivered copies of a season compete together."""
+    measures = list(spec.measures)
+    order = [
+        F.coalesce(F.col("team") != F.lit(TOTAL_TEAM), F.lit(True)),
+        *_descending("gp"),
+        F.col("team"),
+        strip_marker("line"),
+    ]
+    kept = keep_first_by(records, ["league", "year", "name"], order, [*DESCRIPTIVE, *measures])
+    return fill_blanks(kept, ["gs"], ["mp", *measures]).select(*spec.row_cols)

@@ -43,12 +43,18 @@ WITH pick AS (
 SELECT league, year, replace(name, '*', '') AS name, position, age, team, gp, gs, mp, {_RAW}, rk, loaded_at
 FROM pick WHERE rn = 1"""
 
-_PLAIN = [("3p", "fg3", False), ("trb", "trb", False), ("ast", "ast", False), ("stl", "stl", False),
-          ("blk", "blk", False), ("tov", "tov", True), ("pts", "pts", False)]
 _SHOOT = [("fg", "fg_impact"), ("ft", "ft_impact")]
 _ALLZ = ["fg", "ft", "3p", "trb", "ast", "stl", "blk", "tov", "pts"]
 
 
+def _plain(three: str) -> list[tuple[str, str, bool]]:
+    return [("3p", three, False), ("trb", "trb", False), ("ast", "ast", False), ("stl", "stl", False),
+            ("blk", "blk", False), ("tov", "tov", True), ("pts", "pts", False)]
+
+
+_PLAIN = _plain("fg3")
+
+
 def _z(col: str, inverted: bool) -> str:
     body = f"(({col} - avg({col}) OVER g) / stddev_pop({col}) OVER g)"
     if inverted:
@@ -56,21 +62,24 @@ def _z(col: str, inverted: bool) -> str:
     return f"CASE WHEN max({col}) OVER g <> min({col}) OVER g THEN {body} END"
 
 
-_ZCOLS = ",\n    ".join(
-    [f"{_z(col, False)} AS z{name}" for name, col in _SHOOT]
-    + [f"{_z(col, inv)} AS z{name}" for name, col, inv in _PLAIN])
 _NCOLS = ",\n    ".join(f"z{c} / max(abs(z{c})) OVER g AS n{c}" for c in _ALLZ)
 _ZSUM = " + ".join(f"z{c}" for c in _ALLZ)
 _NSUM = " + ".join(f"n{c}" for c in _ALLZ)
 
-# Scored rows: dedup columns, impacts, nine z, nine n and both totals.
-SCORED_CTE = DEDUP_CTE + f""",
+
+def score_ctes(source: str, three: str = "fg3") -> str:
+    """CTEs that score the rows of ``source`` within (league, year): impacts,
+    nine z, nine n and both totals, ending in ``scored``."""
+    zcols = ",\n    ".join(
+        [f"{_z(col, False)} AS z{name}" for name, col in _SHOOT]
+        + [f"{_z(col, inv)} AS z{name}" for name, col, inv in _plain(three)])
+    return f""",
 impacts AS (
   SELECT *, (fgp - avg(fgp) OVER g) * fga AS fg_impact, (ftp - avg(ftp) OVER g) * fta AS ft_impact
-  FROM dedup WINDOW g AS (PARTITION BY league, year)),
+  FROM {source} WINDOW g AS (PARTITION BY league, year)),
 zs AS (
   SELECT *,
-    {_ZCOLS}
+    {zcols}
   FROM impacts WINDOW g AS (PARTITION BY league, year)),
 ns AS (
   SELECT *,
@@ -79,6 +88,10 @@ ns AS (
 scored AS (
   SELECT *, {_ZSUM} AS ztot, {_NSUM} AS ntot FROM ns)"""
 
+
+# Scored rows: dedup columns, impacts, nine z, nine n and both totals.
+SCORED_CTE = DEDUP_CTE + score_ctes("dedup", "fg3")
+
 _ROW = "league, year, name, position, age, team, gp, gs, mp, " + _RAW
 _SCORE_COLS = ", ".join([f"z{c}" for c in _ALLZ] + ["ztot"] + [f"n{c}" for c in _ALLZ] + ["ntot"])
 
@@ -131,14 +144,18 @@ players AS (
   SELECT CAST(age - min(age) OVER (PARTITION BY league, name) AS INTEGER) AS exp, {_ROW}, {_SCORE_COLS}
   FROM scored)"""
 
-COHORT_CTE = PLAYERS_CTE + """,
+def cohort_ctes(source: str) -> str:
+    """CTEs after ``players``: the first-season cohort of ``source`` and the rest."""
+    return f""",
 cohort AS (
-  SELECT DISTINCT league, name FROM dedup d
-  WHERE year = (SELECT min(year) FROM dedup f WHERE f.league = d.league)),
+  SELECT DISTINCT league, name FROM {source} d
+  WHERE year = (SELECT min(year) FROM {source} f WHERE f.league = d.league)),
 remaining AS (
   SELECT * FROM players p
   WHERE NOT EXISTS (SELECT 1 FROM cohort c WHERE c.league = p.league AND c.name = p.name))"""
 
+
+COHORT_CTE = PLAYERS_CTE + cohort_ctes("dedup")
 YOUNGEST_AGE = "WITH" + DEDUP_CTE + "\nSELECT league, name, min(age) AS min_age FROM dedup GROUP BY league, name"
 PLAYER_EXPERIENCE = "WITH" + PLAYERS_CTE + "\nSELECT * FROM players"
 FIRST_SEASON_COHORT = "WITH" + COHORT_CTE + "\nSELECT league, name FROM cohort"
@@ -218,33 +235,42 @@ SELECT c.league, c.name, c.year,
   {_changes(False)}
 FROM players c JOIN players p ON p.league = c.league AND p.name = c.name AND p.year = c.year - 1"""
 
-FUTURE_CTE = PLAYERS_CTE + """,
+FUTURE_CTES = """,
 horizon AS (SELECT max(year) + 1 AS h FROM players),
 future AS (
   SELECT DISTINCT league, name, CAST(h AS INTEGER) AS year, age + 1 AS age, exp + 1 AS exp
   FROM players, horizon WHERE year = h - 1)"""
 
+FUTURE_CTE = PLAYERS_CTE + FUTURE_CTES
+
 FUTURE_PLACEHOLDERS = "WITH" + FUTURE_CTE + "\nSELECT league, name, year, age, exp FROM future"
 
 _PANEL_TYPES = {"exp": "INTEGER", "league": "VARCHAR", "year": "INTEGER", "name": "VARCHAR",
                 "position": "VARCHAR", "age": "INTEGER", "team": "VARCHAR", "gp": "INTEGER", "gs": "INTEGER"}
-_PANEL_COLS = ["exp", *_ROW.split(", "), *_SCORE_COLS.split(", ")]
-_PLACEHOLDER_ROW = ", ".join(
-    c if c in ("exp", "league", "year", "name", "age") else f"CAST(NULL AS {_PANEL_TYPES.get(c, 'DOUBLE')}) AS {c}"
-    for c in _PANEL_COLS)
 
-HORIZON_CTE = FUTURE_CTE + f""",
+
+def horizon_ctes(panel_cols: list[str]) -> str:
+    """CTEs after ``players``: placeholders, the panel with them, and the lag table."""
+    placeholder = ", ".join(
+        c if c in ("exp", "league", "year", "name", "age")
+        else f"CAST(NULL AS {_PANEL_TYPES.get(c, 'DOUBLE')}) AS {c}" for c in panel_cols)
+    return FUTURE_CTES + f""",
 with_future AS (
   SELECT * FROM players
   UNION
-  SELECT {_PLACEHOLDER_ROW} FROM future)"""
+  SELECT {placeholder} FROM future),
+lagged AS (
+  SELECT c.league, c.name, c.year, c.age, c.exp, c.team, c.gp, c.gs, c.mp,
+    {_changes(True)}
+  FROM with_future c JOIN with_future p ON p.league = c.league AND p.name = c.name AND p.year = c.year - 1)"""
+
+
+_PANEL_COLS = ["exp", *_ROW.split(", "), *_SCORE_COLS.split(", ")]
+HORIZON_CTE = PLAYERS_CTE + horizon_ctes(_PANEL_COLS)
 
 PANEL_WITH_HORIZON = "WITH" + HORIZON_CTE + "\nSELECT * FROM with_future"
 
-LAG_FEATURE_TABLE = "WITH" + HORIZON_CTE + f"""
-SELECT c.league, c.name, c.year, c.age, c.exp, c.team, c.gp, c.gs, c.mp,
-  {_changes(True)}
-FROM with_future c JOIN with_future p ON p.league = c.league AND p.name = c.name AND p.year = c.year - 1"""
+LAG_FEATURE_TABLE = "WITH" + HORIZON_CTE + "\nSELECT * FROM lagged"
 
 # ------------------------------------------------------------- similarity
 
@@ -260,7 +286,9 @@ def _vectors(source: str) -> str:
 
 CAREER_PREFIX_VECTORS = "WITH" + PLAYERS_CTE + "\n" + _vectors("players")
 
-SIMILAR_CTE = COHORT_CTE + f""",
+def pair_ctes() -> str:
+    """CTEs after ``remaining``: prefix vectors and all career pairs."""
+    return f""",
 vec AS ({_vectors("remaining")}),
 career_pairs AS (
   SELECT a.league, a.k AS experience, a.year, a.name, b.name AS similar_player,
@@ -269,6 +297,9 @@ career_pairs AS (
                      lambda acc, x: acc + x)) / sqrt(len(a.vector)) AS similarity_score
   FROM vec a JOIN vec b ON a.league = b.league AND a.k = b.k AND a.name <> b.name)"""
 
+
+SIMILAR_CTE = COHORT_CTE + pair_ctes()
+
 TRAJECTORY_SIMILARITY = "WITH" + SIMILAR_CTE + "\nSELECT * FROM career_pairs"
 
 NEAREST_CAREERS_TOP_K = "WITH" + SIMILAR_CTE + """
@@ -349,10 +380,6 @@ WHERE r = 1"""
 _TARGETS = ["zfg", "zft", "z3p", "ztrb", "zast", "zstl", "zblk", "ztov", "zpts"]
 
 LAG_CTE = HORIZON_CTE + f""",
-lagged AS (
-  SELECT c.league, c.name, c.year, c.age, c.exp, c.team, c.gp, c.gs, c.mp,
-    {_changes(True)}
-  FROM with_future c JOIN with_future p ON p.league = c.league AND p.name = c.name AND p.year = c.year - 1),
 long_targets AS (
   {_union("SELECT '{label}' AS target, league, name, year, exp, mp, {col}0 AS lag, {col} AS label FROM lagged",
           [(t, t) for t in _TARGETS])})"""
