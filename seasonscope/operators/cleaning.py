@@ -48,12 +48,18 @@ def fill_blanks(df: DataFrame, int_cols: list[str], double_cols: list[str]) -> D
     return df.withColumns(fills)
 
 
-def dedup_season_stats(stats: DataFrame, spec: PanelSpec = TYPED, fill: bool = True) -> DataFrame:
-    """One row per (league, year, name) of the typed feed, blanks filled
-    unless ``fill`` is false.
+RECORD_COLS = ["league", "year", "name", "position", "age", "team", "gp", "gs", "mp"]
+
+
+def preferred_records(stats: DataFrame, spec: PanelSpec = TYPED) -> DataFrame:
+    """The preferred raw record per (league, year, name) of the typed feed,
+    with all its fields (``rk`` and ``loaded_at`` included).
 
     Preference: the whole-season ``TOT`` row; else most games; then team
     code; then the latest arrival; then the smallest values in column order.
+    Because this is a minimum under a total order, it can be applied to a
+    previous result plus new records and gives the same rows as applying it
+    to all records at once.
     """
     measures = list(spec.measures)
     tiebreak = ["rk", "position", "age", "gs", "mp", *measures]
@@ -65,10 +71,22 @@ def dedup_season_stats(stats: DataFrame, spec: PanelSpec = TYPED, fill: bool = T
         *[F.col(c) for c in tiebreak],
     ]
     keys = ["league", "year", "name"]
-    payload = DESCRIPTIVE
-    kept = keep_first_by(strip_name_marker(stats), keys, order, [*payload, *measures])
+    payload = [*DESCRIPTIVE, *measures, "rk", "loaded_at"]
+    kept = keep_first_by(strip_name_marker(stats), keys, order, payload)
+    return kept.select(*RECORD_COLS, *measures, "rk", "loaded_at")
+
+
+def dedup_season_stats(stats: DataFrame, spec: PanelSpec = TYPED, fill: bool = True) -> DataFrame:
+    """One row per (league, year, name) of the typed feed (see
+    :func:`preferred_records`); blanks filled unless ``fill`` is false."""
+    return finish_records(preferred_records(stats, spec), spec, fill)
+
+
+def finish_records(kept: DataFrame, spec: PanelSpec = TYPED, fill: bool = True) -> DataFrame:
+    """Panel rows from preferred records: NULL gs becomes 0, NULL mp and
+    measures 0.0 (position and age keep NULL)."""
     if fill:
-        kept = fill_blanks(kept, ["gs"], ["mp", *measures])
+        kept = fill_blanks(kept, ["gs"], ["mp", *spec.measures])
     return kept.select(*spec.row_cols)
 
 
