@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import careers, cleaning, curves, features, forecast, profile, quality, scoring, similarity
 from ..sources import tables
+from ..session import cut_lineage
 from ..spec import TYPED
 
 
@@ -188,8 +189,18 @@ def trajectory_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.trajectory_similarity(comparable_players(spark, data_dir), TYPED)
 
 
+def comparable_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prefix vectors of the comparable players, saved once: the neighbour
+    searches read them several times (group sizes, both grid sides)."""
+    return cut_lineage(similarity.prefix_vectors(comparable_players(spark, data_dir), TYPED))
+
+
 def nearest_careers_top_k(spark: SparkSession, data_dir: str, k_top: int = 5) -> DataFrame:
-    return similarity.nearest(trajectory_similarity(spark, data_dir), k_top)
+    return similarity.nearest_careers(comparable_vectors(spark, data_dir), k_top, TYPED)
+
+
+def approx_nearest_careers(spark: SparkSession, data_dir: str, k_top: int = 5) -> DataFrame:
+    return similarity.approx_nearest_careers(comparable_vectors(spark, data_dir), k_top, spec=TYPED)
 
 
 def longest_known_career(spark: SparkSession, data_dir: str) -> tuple[str, str]:

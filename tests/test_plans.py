@@ -1,5 +1,7 @@
 """Physical plans: no Python evaluation, no Cartesian products, no global
-windows, pushed-down scans and partial top-k."""
+windows, pushed-down scans and partial top-k.  The nearest-career search is
+the one job with Python in its plan: Arrow batches of a co-group, one per
+block-grid cell."""
 
 import pytest
 
@@ -12,7 +14,7 @@ def plan(spark, df) -> str:
 
 @pytest.mark.parametrize("job", [
     typed_feed.score_season_stats, typed_feed.player_experience, typed_feed.lag_feature_table,
-    typed_feed.nearest_careers_top_k, typed_feed.season_measure_profile, typed_feed.career_history,
+    typed_feed.trajectory_similarity, typed_feed.season_measure_profile, typed_feed.career_history,
     season_files.parse_season_lines, season_files.clean_season_panel,
 ])
 def test_plan_stays_in_the_jvm_and_partitioned(spark, small_dir, job):
@@ -22,6 +24,14 @@ def test_plan_stays_in_the_jvm_and_partitioned(spark, small_dir, job):
         assert bad not in text, bad
 
 
+def test_nearest_careers_batch_python_per_cell_only(spark, small_dir):
+    text = plan(spark, typed_feed.nearest_careers_top_k(spark, small_dir))
+    assert "FlatMapCoGroupsInPandas" in text
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
+                "SinglePartition"):
+        assert bad not in text, bad
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
     text = plan(spark, typed_feed.nearest_careers_top_k(spark, small_dir))
     assert "WindowGroupLimit" in text and "Partial" in text
