@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from seasonscope.session import work_dir
 
-from . import (decontamination, inner_products, language, near_duplicates, packing, personal_data, quality,
-               sharding, token_files)
+from . import (decontamination, inner_products, language, near_duplicates, packing, passages, personal_data,
+               quality, sharding, token_files)
 from .storage import held_out, read_table
 
 
@@ -75,6 +75,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share passages of 50 words or more, with the passages."""
+    return passages.shared_passages(read_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document."""
     documents = read_table(spark, data_dir, "documents")
