@@ -2,31 +2,17 @@
 
 Group statistics (one row per league season, per league, ...) are computed
 with a partial aggregate, which stays correct and fast when one group holds a
-large share of all rows.  They are then attached to the rows by a join.  The
-statistics table is materialised once and counted: when it is within the
-broadcast bound it is broadcast, so the big side is never shuffled; beyond it
-the join shuffles and adaptive execution splits skewed partitions.
+large share of all rows.  They are then attached to the rows by a join.  Spark
+chooses it from the table's size in bytes when the query runs: a small table is
+broadcast, and a larger one is joined by a shuffle that splits skewed keys.
+Nothing is cached, so a query always sees the current source.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of rows of a lookup table that is broadcast to every task.
-# Group tables hold tens of numbers per row, so this is a few hundred MB at most.
-MAX_BROADCAST_ROWS = 2_000_000
 
-
-def materialize_small(df: DataFrame) -> tuple[DataFrame, int]:
-    """Persist a lookup table and return it with its row count."""
-    df = df.persist()
-    return df, df.count()
-
-
-def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner",
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Attach ``table`` to ``rows`` on ``keys``, broadcasting it when it is small."""
-    table, n = materialize_small(table)
-    side = F.broadcast(table) if n <= max_rows else table
-    return rows.join(side, on=keys, how=how)
+def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Attach ``table`` to ``rows`` on ``keys``."""
+    return rows.join(table, on=keys, how=how)

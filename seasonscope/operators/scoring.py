@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import sum_or_null
+from ..session import saved
 from ..spec import TYPED, Category, PanelSpec, scored_cols
 from .lookup import lookup_join
 
@@ -64,8 +65,11 @@ def _shooting(spec: PanelSpec) -> list[Category]:
 
 def with_group_moments(df: DataFrame, spec: PanelSpec = TYPED) -> DataFrame:
     """Pass 1: attach each group's moments of the counting measures and the
-    mean of each shooting ratio."""
-    aggs = [F.avg(F.col(c.column)).alias(f"_mu_{c.column}") for c in _shooting(spec)]
+    mean and extremes of each shooting ratio.  The rows are saved first, since
+    both passes use them."""
+    df = saved(df, "panel")
+    aggs = [a.alias(f"_{tag}_{c.column}") for c in _shooting(spec)
+            for tag, a in (("mu", F.avg(c.column)), ("hi", F.max(c.column)), ("lo", F.min(c.column)))]
     for c in _plain(spec):
         aggs += _moments(F.col(c.column), c.name)
     stats = df.groupBy(*spec.group).agg(*aggs)
@@ -77,11 +81,13 @@ def impact_column(c: Category) -> str:
 
 
 def with_impacts(df: DataFrame, spec: PanelSpec = TYPED) -> DataFrame:
-    """Add ``<c>_impact = (ratio - group mean ratio) * volume`` (needs pass 1)."""
-    return df.withColumns({
-        impact_column(c): (F.col(c.column) - F.col(f"_mu_{c.column}")) * F.col(c.volume)
-        for c in _shooting(spec)
-    })
+    """Add ``<c>_impact = (ratio - group mean ratio) * volume`` (needs pass 1).
+    A ratio that is the same in the whole group has no edge over its mean, even
+    where the mean differs from it in the last bit."""
+    def edge(c: Category) -> Column:
+        constant = F.col(f"_hi_{c.column}") == F.col(f"_lo_{c.column}")
+        return F.when(constant & F.col(c.column).isNotNull(), 0.0).otherwise(F.col(c.column) - F.col(f"_mu_{c.column}"))
+    return df.withColumns({impact_column(c): edge(c) * F.col(c.volume) for c in _shooting(spec)})
 
 
 def with_impact_moments(df: DataFrame, spec: PanelSpec = TYPED) -> DataFrame:

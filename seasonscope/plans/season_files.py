@@ -24,7 +24,7 @@ FIRST_YEAR, LAST_YEAR = sf.DEFAULT_FIRST_YEAR, sf.DEFAULT_LAST_YEAR
 STAGED_SAMPLE_YEARS = (1984, 1999, 2016)
 
 
-def tagged_lines(spark: SparkSession, data_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
+def tagged_lines(spark: SparkSession, data_dir: str, first: int | None = None, last: int | None = None) -> DataFrame:
     return sf.tag_season_lines(tables.season_lines(spark, data_dir), first, last)
 
 
@@ -106,8 +106,8 @@ def new_workspace(spark: SparkSession, purpose: str = "season-files") -> Workspa
     return Workspace(root, database)
 
 
-def score_season_files(spark: SparkSession, lines: DataFrame, ws: Workspace, first: int = FIRST_YEAR,
-                       last: int = LAST_YEAR, mode: str = "error") -> DataFrame:
+def score_season_files(spark: SparkSession, lines: DataFrame, ws: Workspace, first: int | None = None,
+                       last: int | None = None, mode: str = "error") -> DataFrame:
     """Stage, quarantine, parse, score and save the players table."""
     sf.write_staged(sf.tag_season_lines(lines, first, last), ws.staged)
     staged = sf.read_staged(spark, ws.staged)

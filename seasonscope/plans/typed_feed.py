@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import careers, cleaning, curves, features, forecast, profile, quality, scoring, similarity
 from ..sources import tables
-from ..session import cut_lineage
+from ..session import saved
 from ..spec import TYPED
 
 
@@ -192,7 +192,7 @@ def trajectory_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparable_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prefix vectors of the comparable players, saved once: the neighbour
     searches read them several times (group sizes, both grid sides)."""
-    return cut_lineage(similarity.prefix_vectors(comparable_players(spark, data_dir), TYPED))
+    return saved(similarity.prefix_vectors(comparable_players(spark, data_dir), TYPED), "vectors")
 
 
 def nearest_careers_top_k(spark: SparkSession, data_dir: str, k_top: int = 5) -> DataFrame:

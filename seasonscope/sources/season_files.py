@@ -19,7 +19,7 @@ NAME_PATTERN = r"^leagues_([A-Z]+)_([0-9]{4})_"
 HEADER_TOKEN = "FG%"
 SEPARATOR = ","
 FIELDS = len(FILE_HEADER)
-WHOLE_NUMBER = r"^[0-9]+$"
+WHOLE_NUMBER = r"^0*[0-9]{1,9}$"  # fits an int
 DECIMAL_NUMBER = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # 1-based positions of the integer fields (Rk, Age, G, GS) and decimal fields (MP onwards).
 INT_FIELDS = (1, 4, 6, 7)
@@ -46,21 +46,24 @@ def has_separator(line: Column) -> Column:
 
 # ----------------------------------------------------------------- staging
 
-def tag_season_lines(lines: DataFrame, first: int = DEFAULT_FIRST_YEAR, last: int = DEFAULT_LAST_YEAR) -> DataFrame:
-    """Lines of files named for a year in [first, last], tagged with league and
-    year.  Blank and comma-less lines are dropped; headers stay."""
+def tag_season_lines(lines: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
+    """Lines of season files, tagged with league and year.  ``first`` and
+    ``last`` bound the years, if given.  Blank and comma-less lines are dropped;
+    headers stay."""
     name = F.col("file_name")
-    return (lines.where(name.rlike(NAME_PATTERN) & has_separator(F.col("line")))
-            .select(file_league(name).alias("league"), file_year(name).alias("year"),
-                    "file_name", "line_no", "line")
-            .where(F.col("year").between(first, last)))
+    tagged = (lines.where(name.rlike(NAME_PATTERN) & has_separator(F.col("line")))
+              .select(file_league(name).alias("league"), file_year(name).alias("year"),
+                      "file_name", "line_no", "line"))
+    if first is not None:
+        tagged = tagged.where(F.col("year") >= first)
+    return tagged if last is None else tagged.where(F.col("year") <= last)
 
 
 def write_staged(tagged: DataFrame, path: str) -> None:
     """Write tagged lines partitioned by year.  Only the years present in
     ``tagged`` are replaced, so a rerun or a resumed run rewrites whole years
-    and never appends to one."""
-    (tagged.repartition("year")
+    and never appends to one.  Large years are written by several tasks."""
+    (tagged.hint("rebalance", "year")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year").parquet(path))
 

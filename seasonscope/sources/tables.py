@@ -31,15 +31,3 @@ def season_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per league: feed kind and seasons played."""
     return read_source(spark, data_dir, "leagues")
-
-
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Scan a catalog table."""
-    return spark.table(name)
-
-
-def query_views(spark: SparkSession, sql: str, views: dict[str, DataFrame]) -> DataFrame:
-    """Register DataFrames as temporary views and run SQL over them."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
