@@ -1,20 +1,13 @@
-"""Tables that a job saves between its steps."""
+"""Source tables, saved steps, training folds and samples."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonscope.session import work_dir
+from seasonscope.session import saved
 
-
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it
-    back, so that later steps start from files that outlive any executor."""
-    spark = df.sparkSession
-    path = work_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["HELD_OUT_FOLD", "bounded_sample", "fold", "held_out", "read_table", "saved"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
