@@ -23,13 +23,14 @@ _TEXT_BYTES = 8_000_000
 
 
 class TextEncoder:
-    KNOWN = 500_000
+    KNOWN = 700_000
     LONGEST = 64
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.keeps_blanks = self._ids(["a b"])[0] != b"".join(self._ids(["a", "b"]))
+        self.keeps_case = self._ids(["A b"]) != self._ids(["a b"])
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -39,6 +40,10 @@ class TextEncoder:
     def _pieces(self, texts: pa.Array) -> pa.ListArray:
         """Pieces that the tokenizer treats independently of each other."""
         if not self.keeps_blanks:
+            if not self.keeps_case:
+                texts = pc.ascii_lower(texts)
+                # A single mark at the end of a word is a piece of its own.
+                texts = pc.replace_substring_regex(texts, r"(\pL)([,.])([ \n])", r"\1 \2\3")
             return pc.ascii_split_whitespace(texts)
         if pc.any(pc.match_substring(texts, _MARK)).as_py():
             return pa.array([[t] for t in texts.to_pylist()], pa.list_(pa.string()))
@@ -48,11 +53,9 @@ class TextEncoder:
     def _lookup(self, pieces: list[str]) -> list[bytes]:
         found = list(map(self.known.get, pieces))
         new = [i for i, ids in enumerate(found) if ids is None]
-        if len(self.known) + len(new) > self.KNOWN:
-            self.known.clear()
         for i, ids in zip(new, self._ids([pieces[i] for i in new])):
             found[i] = ids
-            if len(pieces[i]) <= self.LONGEST:
+            if len(pieces[i]) <= self.LONGEST and len(self.known) < self.KNOWN:  # frequent words come first
                 self.known[pieces[i]] = ids
         return found
 
