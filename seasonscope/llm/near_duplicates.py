@@ -1,14 +1,14 @@
 """Near-duplicate documents by a multi-index Hamming join over MinHash signatures.
 
-A document is the set of its word shingles. Its signature has 60 positions, each
-16 bits of a MinHash, in ten chunks of six. Two signatures that differ in at most
-19 positions have a chunk with at most one difference. So every chunk is indexed
-six times, each time without one position, and such a pair shares an index key.
-Pairs found this way are confirmed on the full shingle sets.
-
-A key may be shared by a large group of copies. Its documents are first linked to
-the smallest one, which joins most groups. Only keys whose documents then still
-lie in different components have their remaining pairs compared.
+A document is the set of its word shingles. Its signature has 30 positions, each
+16 bits of a MinHash, in six chunks of five. Two signatures that differ in at most
+11 positions have a chunk with at most one difference. So every chunk is indexed
+five times, each time without one position, and such a pair shares an index key.
+
+The documents of a key form a group, named by its smallest document; keys with the
+same smallest document share one group. Within a group, full shingle sets are
+compared, and only as many links are kept as connect the documents. Large groups
+are cut into blocks, and every two blocks are compared in a task of their own.
 """
 
 from __future__ import annotations
@@ -24,8 +24,12 @@ from .components import connected_components
 from .shingles import mix, shingles, word_hashes
 from .storage import saved
 
-CHUNKS, CHUNK_POSITIONS = 10, 6
+CHUNKS, CHUNK_POSITIONS = 6, 5
 POSITIONS = CHUNKS * CHUNK_POSITIONS
+#: A block has up to this many documents; in groups of over 16 blocks, the size of a block grows as well.
+BLOCK_DOCUMENTS = 128
+#: A block has up to about this many shingles.
+BLOCK_SHINGLES = 4_000_000
 _FACTORS = (mix(np.arange(1, POSITIONS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
@@ -51,12 +55,6 @@ def index_keys(signatures: np.ndarray) -> np.ndarray:
     return keys.reshape(len(chunks), -1).view(np.int64)
 
 
-def _sketch(signatures: np.ndarray) -> np.ndarray:
-    """One bit of every position."""
-    bits = (signatures & 1).astype(np.uint64) << np.arange(POSITIONS, dtype=np.uint64)
-    return bits.sum(1, dtype=np.uint64).view(np.int64)
-
-
 def _describe(documents: DataFrame, shingle_words: int) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()),
                         ("signature", pa.binary())])
@@ -77,43 +75,85 @@ def _describe(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _index(representatives: DataFrame) -> DataFrame:
-    schema = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("sketch", pa.int64())])
+    schema = pa.schema([("key", pa.int64()), ("id", pa.int64())])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "<u2").reshape(-1, POSITIONS)
             keys = index_keys(found)
             ids = batch.column("id").to_numpy(zero_copy_only=False)
-            yield pa.record_batch([keys.ravel(), np.repeat(ids, keys.shape[1]),
-                                   np.repeat(_sketch(found), keys.shape[1])], schema=schema)
+            yield pa.record_batch([keys.ravel(), np.repeat(ids, keys.shape[1])], schema=schema)
 
-    return representatives.select("id", "signature").mapInArrow(index, "key long, id long, sketch long")
+    return representatives.select("id", "signature").mapInArrow(index, "key long, id long")
 
 
 def _shingle_sets(documents: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
-    schema = pa.schema([("id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+    schema = pa.schema([("id", pa.int64()), ("shingles", pa.binary())])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 part = batch.slice(first, 1000)
-                sets = [np.unique(shingles(words, shingle_words)).view(np.int64)
+                sets = [np.unique(shingles(words, shingle_words)).tobytes()
                         for words in word_hashes(part.column("text").cast(pa.string()))]
-                yield pa.record_batch([part.column("id"), pa.array(sets, pa.list_(pa.int64()))], schema=schema)
+                yield pa.record_batch([part.column("id"), pa.array(sets, pa.binary())], schema=schema)
 
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
-    return texts.join(ids, "id", "left_semi").mapInArrow(collect, "id long, shingles array<long>")
-
-
-def _confirm(pairs: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = _shingle_sets(documents, ids, shingle_words)
-    both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
-            .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - common
-    return saved(both.where(common * 100 >= union * percent).select("a", "b"), "near-duplicate-links")
+    return texts.join(ids, "id", "left_semi").mapInArrow(collect, "id long, shingles binary")
+
+
+def connecting_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets, by position: enough to connect all that similar
+    pairs connect. Sets that are already connected are not compared again."""
+    sizes = np.array([len(s) for s in sets])
+    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    of_set = np.split(shingle, np.cumsum(sizes)[:-1])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    unseen, links = np.ones(len(sets), bool), []
+    marked = np.zeros(len(shingle), bool)
+    for first in range(len(sets)):
+        waiting = [first] if unseen[first] else []
+        unseen[first] = False
+        while waiting:
+            at = waiting.pop()
+            left = unseen[owner]
+            owner, shingle = owner[left], shingle[left]
+            marked[of_set[at]] = True
+            common = np.bincount(owner[marked[shingle]], minlength=len(sets))
+            marked[of_set[at]] = False
+            similar = np.flatnonzero(unseen & (common * 100 >= (sizes + sizes[at] - common) * percent)).tolist()
+            unseen[similar] = False
+            links += [(at, other) for other in similar]
+            waiting += similar
+    return links
+
+
+def _blocks(groups: DataFrame) -> DataFrame:
+    """(first, id, left, right): the pairs of blocks in which each document is compared."""
+    n = F.col("documents")
+    count = F.greatest(F.least(n / BLOCK_DOCUMENTS, F.sqrt(n / 8)), F.col("total") / BLOCK_SHINGLES)
+    sizes = groups.groupBy("first").agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("total")).select(
+        "first", F.ceil(count).cast("int").alias("blocks"))
+    block, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.col("other")
+    return (groups.join(sizes, "first")
+            .select("first", "id", "blocks", block.alias("block"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+            .where("blocks = 1 OR other != block")
+            .select("first", "id", F.least("block", other).alias("left"), F.greatest("block", other).alias("right")))
+
+
+def _links(groups: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar documents of each group."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids = block.column("id").to_pylist()
+        sets = [np.frombuffer(s, np.uint64) for s in block.column("shingles").to_pylist()]
+        links = connecting_links(sets, percent) if len(ids) > 1 else []
+        return pa.table([[ids[i] for i, _ in links], [ids[j] for _, j in links]], schema=schema)
+
+    sets = _shingle_sets(documents, groups.select("id").distinct(), shingle_words)
+    return (_blocks(groups).join(sets, "id").groupBy("first", "left", "right")
+            .applyInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -128,33 +168,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     """
     described = saved(_describe(documents, shingle_words), "near-duplicate-signatures")
     # Equal sets are one class, represented by its smallest document.
-    classes = described.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("id"), F.min("signature").alias("signature"))
-    classes = saved(classes, "near-duplicate-classes")
-    keys = saved(_index(classes), "near-duplicate-keys")
-
-    shared = keys.groupBy("key").agg(F.min(F.struct("id", "sketch")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    # Half of the differing positions flip their bit; at 85 % similarity 16 flips are over five deviations away.
-    flips = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch")))
-    most_flips = int(POSITIONS * (1 - percent / 100) / 2 + 5.5 * (POSITIONS * (1 - percent / 100) / 2) ** 0.5)
-    first_pairs = (keys.join(shared.select("key", F.col("first.id").alias("a"), F.col("first.sketch").alias("other_sketch")),
-                             "key").where((F.col("id") != F.col("a")) & (flips <= most_flips))
-                   .select("a", F.col("id").alias("b")).distinct())
-    links = _confirm(saved(first_pairs, "near-duplicate-pairs"), documents, shingle_words, percent)
-    joined = saved(connected_components(links), "near-duplicate-components")
-
-    labelled = keys.join(shared.select("key"), "key", "left_semi").join(joined, "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    apart = saved(labelled.join(mixed.where("least < most").select("key"), "key", "left_semi"), "near-duplicate-apart")
-    other = apart.select("key", F.col("id").alias("b"), F.col("component").alias("other"),
-                         F.col("sketch").alias("other_sketch"))
-    more_pairs = (apart.join(other, "key")
-                  .where((F.col("id") < F.col("b")) & (F.col("component") != F.col("other")) & (flips <= most_flips))
-                  .select(F.col("id").alias("a"), "b").distinct()
-                  .join(first_pairs, ["a", "b"], "left_anti"))
-    more = _confirm(saved(more_pairs, "near-duplicate-pairs"), documents, shingle_words, percent)
-    joined = connected_components(links.unionByName(more))
+    classes = saved(described.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.min("doc_id").alias("id"), F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature")),
+        "near-duplicate-classes")
+    keys = _index(classes)
+    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    groups = saved(keys.join(shared, "key").select("first", "id").distinct()
+                   .join(classes.select("id", "n_shingles"), "id"), "near-duplicate-groups")
+    joined = connected_components(_links(groups, documents, shingle_words, percent))
 
     members = (described.join(classes.select("set_id", "id"), "set_id", "left").join(joined, "id", "left")
                .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id")))
