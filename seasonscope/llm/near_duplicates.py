@@ -151,7 +151,9 @@ def _links(groups: DataFrame, documents: DataFrame, shingle_words: int, percent:
         links = connecting_links(sets, percent) if len(ids) > 1 else []
         return pa.table([[ids[i] for i, _ in links], [ids[j] for _, j in links]], schema=schema)
 
-    sets = _shingle_sets(documents, groups.select("id").distinct(), shingle_words)
+    # Saved, so that Spark knows how few ids there are before it would shuffle the texts.
+    ids = saved(groups.select("id").distinct(), "near-duplicate-ids")
+    sets = _shingle_sets(documents, ids, shingle_words)
     return (_blocks(groups).join(sets, "id").groupBy("first", "left", "right")
             .applyInArrow(compare, "a long, b long"))
 
