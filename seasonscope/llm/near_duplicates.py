@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .shingles import mix, shingles, word_hashes
-from .storage import saved
+from .storage import bound_batches, saved
 
 CHUNKS, CHUNK_POSITIONS = 6, 5
 POSITIONS = CHUNKS * CHUNK_POSITIONS
@@ -168,6 +168,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     repeat a doc_id count as the same document; rows without one are left out.
     Other columns are ignored.
     """
+    bound_batches(documents.sparkSession)
     described = saved(_describe(documents, shingle_words), "near-duplicate-signatures")
     # Equal sets are one class, represented by its smallest document.
     classes = saved(described.where("set_id IS NOT NULL").groupBy("set_id").agg(

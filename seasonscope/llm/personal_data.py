@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .storage import bounded_sample, saved
+from .storage import bound_batches, bounded_sample, saved
 
 KINDS = ("email", "ip", "card", "phone")
 #: Documents from which the trees learn.
@@ -138,6 +138,8 @@ def train(documents: DataFrame, rows: int = TRAINING_ROWS, precision: float = PR
     candidates are all right or all wrong, or if no threshold is precise enough:
     then only the exact rules apply.
     """
+    bound_batches(documents.sparkSession)
+
     def propose(texts: pd.Series) -> pd.Series:
         def of(text: str | None) -> list:
             exact = set(exact_spans(text or ""))

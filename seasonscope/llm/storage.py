@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 
 from seasonscope.session import saved
 
-__all__ = ["HELD_OUT_FOLD", "bounded_sample", "fold", "held_out", "read_table", "saved"]
+__all__ = ["HELD_OUT_FOLD", "bound_batches", "bounded_sample", "fold", "held_out", "read_table", "saved"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """From here on, hand rows to Python in batches of about 8 MB, so that long texts
+    do not fill a worker's memory. A bound that the session already has is kept."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "8000000")
+
+
 def fold(doc_id: str | Column = "doc_id") -> Column:
     """One of four folds, fixed by the document id; fold 2 is held out from training."""
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % 4
