@@ -42,8 +42,9 @@ class TextEncoder:
         if not self.keeps_blanks:
             if not self.keeps_case:
                 texts = pc.ascii_lower(texts)
-                # A single mark at the end of a word is a piece of its own.
-                texts = pc.replace_substring_regex(texts, r"(\pL)([,.])([ \n])", r"\1 \2\3")
+                # A single mark at the end of a word is a piece of its own. The lower case of U+0130
+                # ends in a combining dot, which is no letter and joins the mark.
+                texts = pc.replace_substring_regex(texts, r"([^\PL\x{130}])([,.])([ \n])", r"\1 \2\3")
             return pc.ascii_split_whitespace(texts)
         if pc.any(pc.match_substring(texts, _MARK)).as_py():
             return pa.array([[t] for t in texts.to_pylist()], pa.list_(pa.string()))
