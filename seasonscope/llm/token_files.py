@@ -20,11 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .shingles import mix
+from .storage import bound_batches
 from .tokens import encode_documents
 
 #: Ids and keys after which a shard is closed.
 SHARD_IDS = 2_000_000
 SHARD_KEYS = 50_000
+#: Pieces whose ids a worker keeps; a vocabulary with case and blanks has many.
+REMEMBERED_PIECES = 1_000_000
 
 SCHEMA = ("first_doc long, last_doc long, n_ids long, id_bytes int, ids binary, "
           "keys binary, seeds binary, fingerprints binary, starts binary, lengths binary")
@@ -43,7 +46,7 @@ def build_index(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     a free slot itself, as a negative seed.
     """
     n = len(keys)
-    buckets = max(1, n // 4)
+    buckets = max(1, n // 3)
     bucket = (_mix(keys, 0) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     counts = np.bincount(bucket, minlength=buckets)
@@ -103,6 +106,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     are stored as one record, one after the other. Rows without doc_id have no key
     and are left out. Ids take two bytes if the vocabulary allows it.
     """
+    bound_batches(documents.sparkSession)
     id_type = "<u2" if max(vocabulary, end_id + 1) <= 2**16 else "<u4"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +114,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
         parts: list[np.ndarray] = []
         size = 0
         for batch in batches:
-            for key, ids in encode_documents(batch, tokenizer_path, end_id):
+            for key, ids in encode_documents(batch, tokenizer_path, end_id, REMEMBERED_PIECES):
                 if keys and key != keys[-1] and (size >= shard_ids or len(keys) >= SHARD_KEYS):
                     yield pa.RecordBatch.from_pylist([_shard(keys, parts, id_type)], schema=arrow)
                     keys, parts, size = [], [], 0
