@@ -68,11 +68,16 @@ def top_in_group(df: DataFrame, group: list[str], order: Column, cols: list[str]
 
 
 def season_leaders(panel: DataFrame, measures: list[str], spec: PanelSpec = TYPED) -> DataFrame:
-    """Per league season and measure, the players with the largest value."""
+    """Per league season and measure, the players with the largest value.
+
+    All players of a season can tie, so the largest values are an aggregate that
+    is joined back; no task gathers a season."""
     entries = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
     long_rows = panel.select(*spec.group, "name", "team", F.inline(entries))
-    return top_in_group(long_rows, [*spec.group, "measure"], F.col("value").desc(),
-                        [*spec.group, "measure", "name", "team", "value"])
+    keys = [*spec.group, "measure"]
+    best = long_rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max("value").alias("_value"))
+    return (long_rows.join(best, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in [*keys, "value"]])
+            .select(*keys, "name", "team", "value"))
 
 
 def score_quantiles(scored: DataFrame, value: str = "ztot", spec: PanelSpec = TYPED,
