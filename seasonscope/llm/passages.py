@@ -1,5 +1,10 @@
 """Passages that several documents share, exactly or nearly.
 
+Exact passages are found whatever else the documents have in common: every stretch
+of the least length has a hash, and documents with the same hash share the stretch.
+Only stretches whose smallest shingles also occur in another document are hashed.
+
+Passages with a few changed words are found by compact windows.
 A text is a sequence of word shingles. Under one hash function, all stretches of a
 text whose smallest hash stands at the same place form a compact window: a place c
 with the bounds l and r up to which its hash stays the smallest. The windows are
@@ -8,7 +13,7 @@ passage are kept, a few per hundred words. Documents that share a passage have
 windows with the same smallest shingle, and the windows, laid over each other,
 still leave room for the passage.
 
-Every document is compared with the first document that has the same smallest
+For these, every document is compared with the first document that has the same smallest
 shingle, so a passage in very many documents gives one pair for each of them. Pairs
 that agree under enough hash functions are verified word by word.
 """
@@ -19,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -31,6 +36,71 @@ ENOUGH_HASHES = 2
 _NONE = np.uint64(2**64 - 1)
 
 
+def stretch_keys(places: np.ndarray, width: int) -> np.ndarray:
+    """A key for every stretch of ``width`` places, made of its smallest hashes under
+    two hash functions. Equal stretches have equal keys, and neighbours mostly share one."""
+    keys = np.zeros(len(places) - width + 1, np.uint64)
+    for salt in mix(np.arange(1, 3, dtype=np.uint64)):
+        least, reach = mix(places ^ salt), 1
+        while reach < width:
+            step = min(reach, width - reach)
+            least, reach = np.minimum(least[:-step], least[step:]), reach + step
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + least)
+    return keys
+
+
+def stretch_hashes(places: np.ndarray, width: int, shingle_words: int) -> np.ndarray:
+    """The hash of every stretch of ``width`` places, from shingles that cover all its words."""
+    n = len(places) - width + 1
+    total = np.zeros(n, np.uint64)
+    for at in (*range(0, width - 1, shingle_words), width - 1):
+        total = mix(total * np.uint64(0x9E3779B97F4A7C15) + places[at:at + n])
+    return total
+
+
+def _exact(documents: DataFrame, shingle_words: int, width: int) -> DataFrame:
+    """(a, b, doc_id, start, end, others): the words of document b that other documents
+    repeat exactly, the first of these documents, and how many others have the same stretch."""
+    key_schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64())])
+    stretch_schema = pa.schema([("stretch", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32())])
+    least_words = width + shingle_words - 1
+
+    def long_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for row, words in enumerate(word_hashes(batch.column("text").cast(pa.string()))):
+            if len(words) >= least_words:
+                yield row, shingles(words, shingle_words)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            for row, places in long_texts(batch):
+                found = np.unique(stretch_keys(places, width)).view(np.int64)
+                yield pa.record_batch([found, np.full(len(found), ids[row])], schema=key_schema)
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            for row, places in long_texts(batch):
+                shared = batch.column("keys")[row].values.to_numpy(zero_copy_only=False).view(np.uint64)
+                at = np.flatnonzero(np.isin(stretch_keys(places, width), shared))
+                found = stretch_hashes(places, width, shingle_words)[at].view(np.int64)
+                yield pa.record_batch([found, np.full(len(at), ids[row]), at.astype(np.int32)], schema=stretch_schema)
+
+    keyed = saved(documents.mapInArrow(keys, "key long, doc_id long"), "stretch-keys")
+    repeated = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
+    of_document = saved(keyed.join(repeated.select("key"), "key").groupBy("doc_id")
+                        .agg(F.collect_set("key").alias("keys")), "shared-stretch-keys")
+    found = saved(documents.join(of_document, "doc_id").select("doc_id", "text", "keys")
+                  .mapInArrow(stretches, "stretch long, doc_id long, at int"), "stretches")
+    shared = (found.select("stretch", "doc_id").distinct().groupBy("stretch")
+              .agg(F.min("doc_id").alias("a"), (F.count("*") - 1).alias("others")).where("others > 0"))
+    in_order = F.dense_rank().over(Window.partitionBy("doc_id", "a").orderBy("at"))
+    return (found.join(shared, "stretch").withColumn("run", F.col("at") - in_order)
+            .groupBy("a", "doc_id", "run")
+            .agg(F.min("at").alias("start"), (F.max("at") + least_words).alias("end"), F.max("others").alias("others"))
+            .select("a", F.col("doc_id").alias("b"), "doc_id", "start", "end", "others"))
+
+
 def compact_windows(hashes: np.ndarray, width: int) -> list[tuple[int, int, int]]:
     """(c, l, r) of the Cartesian tree's nodes that span at least ``width`` places."""
     found, open_ranges = [], [(0, len(hashes))]
@@ -153,18 +223,22 @@ def shared_passages(documents: DataFrame, least_words: int = 50, shingle_words:
     """Documents that share a passage of at least ``least_words`` words with another:
     (doc_id, component_id, n_links, passages).
 
-    ``passages`` holds the (start, end) word positions of the shared stretches, end
-    exclusive, overlapping ones merged. Documents linked by passages form a
-    component, named by its smallest doc_id. A passage repeated only inside one
-    document is not reported. NULL, empty and shorter texts share nothing. Rows
+    ``passages`` holds the (start, end) word positions of the stretches of at least
+    ``least_words`` words that other documents share, end exclusive, overlapping ones
+    merged. Documents linked by passages form a component, named by its smallest
+    doc_id.
+    A passage repeated only inside one document is not reported. NULL, empty and
+    shorter texts share nothing. Rows
     without doc_id are left out, and rows that repeat one count as one document.
     """
     width = least_words - shingle_words + 1
-    documents = (documents.select(F.col("doc_id").cast("long"), "text")
-                 .where("doc_id IS NOT NULL AND text IS NOT NULL"))
+    documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    documents = documents.where("text IS NOT NULL")
+    exact = saved(_exact(documents, shingle_words, width), "exact-passages")
     windows = saved(_index(documents, shingle_words, width), "passage-index")
     pairs = saved(_candidates(windows, width), "passage-pairs")
-    found = saved(_verify(pairs, documents, shingle_words, width, percent), "passages")
+    near = saved(_verify(pairs, documents, shingle_words, width, percent), "passages")
+    found = exact.unionByName(near.withColumn("others", F.lit(1).cast("long")))
     joined = connected_components(found.select("a", "b").distinct())
     merged = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))),
@@ -174,7 +248,8 @@ def shared_passages(documents: DataFrame, least_words: int = 50, shingle_words:
             F.array(F.struct(F.element_at(done, -1).start.alias("start"),
                              F.greatest(F.element_at(done, -1).end, p.end).alias("end"))))
         ).otherwise(F.concat(done, F.array(p))))
-    other = F.when(F.col("doc_id") == F.col("a"), F.col("b")).otherwise(F.col("a"))
-    return (found.groupBy("doc_id").agg(F.count_distinct(other).alias("n_links"), merged.alias("passages"))
-            .join(joined.withColumnRenamed("id", "doc_id"), "doc_id")
+    other = F.when(F.col("a") != F.col("b"), F.when(F.col("doc_id") == F.col("a"), F.col("b")).otherwise(F.col("a")))
+    linked = found.groupBy("doc_id").agg(
+        F.count_distinct(other).alias("n_links"), merged.alias("passages"))
+    return (linked.join(joined.withColumnRenamed("id", "doc_id"), "doc_id")
             .select("doc_id", F.col("component").alias("component_id"), "n_links", "passages"))
