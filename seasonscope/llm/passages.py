@@ -220,19 +220,20 @@ def _verify(pairs: DataFrame, documents: DataFrame, shingle_words: int, width: i
 
 def shared_passages(documents: DataFrame, least_words: int = 50, shingle_words: int = 5,
                     percent: int = 80) -> DataFrame:
-    """Documents that share a passage of at least ``least_words`` words with another:
-    (doc_id, component_id, n_links, passages).
+    """(doc_id, component_id, n_links, passages) for every document.
 
     ``passages`` holds the (start, end) word positions of the stretches of at least
     ``least_words`` words that other documents share, end exclusive, overlapping ones
     merged. Documents linked by passages form a component, named by its smallest
-    doc_id.
+    doc_id. ``n_links`` is the number of other documents that have the document's most
+    repeated stretch, or the number of documents it was linked with, if that is more.
     A passage repeated only inside one document is not reported. NULL, empty and
-    shorter texts share nothing. Rows
+    shorter texts share nothing: they are their own component, without passages. Rows
     without doc_id are left out, and rows that repeat one count as one document.
     """
     width = least_words - shingle_words + 1
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    ids = documents.select("doc_id").distinct()
     documents = documents.where("text IS NOT NULL")
     exact = saved(_exact(documents, shingle_words, width), "exact-passages")
     windows = saved(_index(documents, shingle_words, width), "passage-index")
@@ -250,6 +251,8 @@ def shared_passages(documents: DataFrame, least_words: int = 50, shingle_words:
         ).otherwise(F.concat(done, F.array(p))))
     other = F.when(F.col("a") != F.col("b"), F.when(F.col("doc_id") == F.col("a"), F.col("b")).otherwise(F.col("a")))
     linked = found.groupBy("doc_id").agg(
-        F.count_distinct(other).alias("n_links"), merged.alias("passages"))
-    return (linked.join(joined.withColumnRenamed("id", "doc_id"), "doc_id")
-            .select("doc_id", F.col("component").alias("component_id"), "n_links", "passages"))
+        F.greatest(F.count_distinct(other), F.max("others")).alias("n_links"), merged.alias("passages"))
+    return (ids.join(linked, "doc_id", "left").join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+            .select("doc_id", F.coalesce("component", "doc_id").alias("component_id"),
+                    F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                    F.coalesce("passages", F.array().cast("array<struct<start:int,end:int>>")).alias("passages")))
