@@ -16,10 +16,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import bounded_sample, held_out
+from .storage import held_out, sample_each
 
 #: Documents used for training.
 TRAINING_ROWS = 20_000
+#: Documents used of each language, even if its share of the training documents is smaller.
+LANGUAGE_ROWS = 2_000
 #: Most frequent words, and character sequences of each length, kept per language.
 VOCABULARY = 20_000
 LONGEST = 5
@@ -52,10 +54,11 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def train(documents: DataFrame, rows: int = TRAINING_ROWS) -> dict:
     """Log frequencies of words (length 0) and character sequences by language,
-    from about ``rows`` documents with a language outside the held-out fold."""
+    from about ``rows`` documents with a language outside the held-out fold, and more
+    of rare languages: about ``LANGUAGE_ROWS`` of each, or all it has."""
     known = documents.where(F.col("lang").isNotNull() & ~held_out()).select("doc_id", "lang", "text")
     rank = F.row_number().over(Window.partitionBy("lang", "length").orderBy(F.desc("n"), "term"))
-    counts = (bounded_sample(known, "doc_id", rows)
+    counts = (sample_each(known, "doc_id", "lang", rows, LANGUAGE_ROWS)
               .mapInPandas(_count, "lang string, length int, term string, n long")
               .groupBy("lang", "length", "term").agg(F.sum("n").alias("n"))
               .withColumn("rank", rank).where(F.col("rank") <= VOCABULARY)

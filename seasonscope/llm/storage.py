@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from seasonscope.session import saved
 
-__all__ = ["HELD_OUT_FOLD", "bound_batches", "bounded_sample", "fold", "held_out", "read_table", "saved"]
+__all__ = ["HELD_OUT_FOLD", "bound_batches", "bounded_sample", "fold", "held_out", "read_table", "sample_each",
+           "saved"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +43,15 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
         return df
     steps = 1_000_000
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(steps)) < int(steps * rows / total))
+
+
+def sample_each(df: DataFrame, key: str, group: str, rows: int, least: int) -> DataFrame:
+    """About ``rows`` rows of ``df`` like ``bounded_sample``, but at least about ``least``
+    rows of every group, or all rows of a group that has fewer. For few groups."""
+    sizes = {r[0]: r[1] for r in df.groupBy(group).count().collect()}
+    total = sum(sizes.values())
+    if total <= rows:
+        return df
+    steps = 1_000_000_000
+    shares = [F.lit(x) for name, n in sizes.items() for x in (name, int(steps * min(1, max(rows / total, least / n))))]
+    return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(steps)) < F.create_map(*shares)[F.col(group)])
