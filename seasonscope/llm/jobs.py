@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from seasonscope.session import work_dir
 
-from . import (decontamination, inner_products, language, near_duplicates, packing, passages, personal_data,
-               quality, sharding, token_files)
+from . import (decontamination, fill_in_middle, inner_products, language, near_duplicates, packing, passages,
+               personal_data, quality, sentence_pieces, sharding, token_files, whitening)
 from .storage import held_out, read_table
 
 
@@ -114,3 +114,27 @@ def packed_documents(documents: DataFrame, capacity: int = 2048) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packed_documents(read_table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors along their 16 leading principal components, at unit variance."""
+    return whitening.whiten(whitening.whole_vectors(read_table(spark, data_dir, "embeddings")), k=16)
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut and reordered for infilling, with digests of the result and
+    of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))
+
+
+def sentence_piece_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, as digests of the ids and of their decoded text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    pieces = sentence_pieces.encode_pieces(read_table(spark, data_dir, "documents"), model)
+    listed = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return pieces.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2(sentence_pieces.decoded(model), 256).alias("decoded_sha256"))
