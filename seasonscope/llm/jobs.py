@@ -132,9 +132,9 @@ def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, as digests of the ids and of their decoded text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    pieces = sentence_pieces.encode_pieces(read_table(spark, data_dir, "documents"), model)
+    pieces = sentence_pieces.encode_pieces(
+        read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
     listed = F.concat_ws(" ", F.col("ids").cast("array<string>"))
     return pieces.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
-        F.sha2(sentence_pieces.decoded(model), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -20,6 +20,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from .storage import bound_batches
 
 BLANK = "▁"  # stands for a blank in pieces
+_ROWS = 256
 
 
 def character_map(path: str) -> dict[str, str]:
@@ -98,8 +99,8 @@ def piece_encoder(path: str) -> PieceEncoder:
 
 
 def encode_pieces(documents: DataFrame, model_path: str, ends: bool = True) -> DataFrame:
-    """(doc_id, ids, starts) for every document: the ids of its pieces, and the bytes
-    of the UTF-8 text at which they begin.
+    """(doc_id, ids, starts, decoded) for every document: the ids of its pieces, the
+    bytes of the UTF-8 text at which they begin, and the text that the ids decode to.
 
     A piece reaches to the start of the next one. With ``ends``, the model's end id
     follows; it begins where the text ends. NULL is treated as an empty text, which
@@ -107,26 +108,32 @@ def encode_pieces(documents: DataFrame, model_path: str, ends: bool = True) -> D
     ``model_path`` must exist on every executor.
     """
     bound_batches(documents.sparkSession)
-    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("starts", pa.list_(pa.int32()))])
+    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("starts", pa.list_(pa.int32())),
+                        ("decoded", pa.string())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model_path)
         last = [encoder.library.eos_id()] * ends
         for batch in batches:
-            rows = [encoder.encode(text or "") for text in batch.column("text").to_pylist()]
-            ids = [np.append(found, last).astype(np.int32) for found, _ in rows]
-            starts = [at[:len(found)].astype(np.int32) for found, (_, at) in zip(ids, rows)]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(ids, schema.field("ids").type),
-                                   pa.array(starts, schema.field("starts").type)], schema=schema)
+            for first in range(0, len(batch), _ROWS):
+                part = batch.slice(first, _ROWS)
+                ids, starts, texts = [], [], []
+                for text in part.column("text"):
+                    found, places = encoder.encode(text.as_py() or "")
+                    ids.append(np.append(found, last).astype(np.int32))
+                    starts.append(places[:len(ids[-1])].astype(np.int32))
+                    texts.append(encoder.library.decode(ids[-1].tolist()))
+                yield pa.record_batch([part.column("doc_id"), pa.array(ids, schema.field("ids").type),
+                                       pa.array(starts, schema.field("starts").type), texts], schema=schema)
 
     return (documents.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(encode, "doc_id long, ids array<int>, starts array<int>"))
+            .mapInArrow(encode, "doc_id long, ids array<int>, starts array<int>, decoded string"))
 
 
 def decoded(model_path: str, ids: str = "ids") -> Column:
-    """The text of a column of ids; NULL stays NULL."""
+    """The text of a column of saved ids; NULL stays NULL."""
     def decode(batch: pa.Array) -> pa.Array:
         library = piece_encoder(model_path).library
-        return pa.array([None if row is None else library.decode(row) for row in batch.to_pylist()], pa.string())
+        return pa.array((library.decode(row.as_py()) if row.is_valid else None for row in batch), pa.string())
 
     return F.arrow_udf(decode, "string")(F.col(ids))

@@ -47,11 +47,11 @@ def test_documents_are_encoded_and_decoded(spark, model):
     rows = [(i, t, [0]) for i, t in texts.items()] + [(1, texts[1], None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, ids array<int>")
     library = SentencePieceProcessor(model_file=model)
-    found = encode_pieces(documents, model).withColumn("decoded", decoded(model)).collect()
+    found = encode_pieces(documents, model).withColumn("again", decoded(model)).collect()
     assert len(found) == len(rows)
     for r in found:
         text = texts[r.doc_id] or ""
         assert r.ids == library.encode(text, add_eos=True)
-        assert r.decoded == text and r.starts[-1] == len(text.encode())
+        assert r.decoded == r.again == text and r.starts[-1] == len(text.encode())
     assert encode_pieces(documents, model, ends=False).where("doc_id = 3").first().ids == []
     assert encode_pieces(documents.limit(0), model).count() == 0
