@@ -15,9 +15,11 @@ from ..spec import TOTAL_TEAM, TYPED, PanelSpec
 from .lookup import lookup_join
 
 
-def career_window(spec: PanelSpec = TYPED):
-    """Career order: experience ascending (NULL last), then year."""
-    return Window.partitionBy(*spec.entity).orderBy(F.col("exp").asc_nulls_last(), F.col(spec.period))
+def career_window(spec: PanelSpec = TYPED, unknown_first: bool = False):
+    """Career order: experience ascending, then year.  Seasons of unknown
+    experience come last, or first with ``unknown_first``."""
+    exp = F.col("exp").asc_nulls_first() if unknown_first else F.col("exp").asc_nulls_last()
+    return Window.partitionBy(*spec.entity).orderBy(exp, F.col(spec.period))
 
 
 def youngest_age(df: DataFrame, spec: PanelSpec = TYPED) -> DataFrame:

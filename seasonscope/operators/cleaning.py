@@ -48,12 +48,12 @@ def fill_blanks(df: DataFrame, int_cols: list[str], double_cols: list[str]) -> D
     return df.withColumns(fills)
 
 
-RECORD_COLS = ["league", "year", "name", "position", "age", "team", "gp", "gs", "mp"]
+RECORD_COLS = [*TYPED.keys, *DESCRIPTIVE]
 
 
 def preferred_records(stats: DataFrame, spec: PanelSpec = TYPED) -> DataFrame:
-    """The preferred raw record per (league, year, name) of the typed feed,
-    with all its fields (``rk`` and ``loaded_at`` included).
+    """The preferred raw record per player season (league, year and name) of the
+    typed feed, with all its fields (``rk`` and ``loaded_at`` included).
 
     Preference: the whole-season ``TOT`` row; else most games; then team
     code; then the latest arrival; then the smallest values in column order.
@@ -70,10 +70,9 @@ def preferred_records(stats: DataFrame, spec: PanelSpec = TYPED) -> DataFrame:
         _latest_first("loaded_at"),
         *[F.col(c) for c in tiebreak],
     ]
-    keys = ["league", "year", "name"]
     payload = [*DESCRIPTIVE, *measures, "rk", "loaded_at"]
-    kept = keep_first_by(strip_name_marker(stats), keys, order, payload)
-    return kept.select(*RECORD_COLS, *measures, "rk", "loaded_at")
+    kept = keep_first_by(strip_name_marker(stats), spec.keys, order, payload)
+    return kept.select(*spec.row_cols, "rk", "loaded_at")
 
 
 def dedup_season_stats(stats: DataFrame, spec: PanelSpec = TYPED, fill: bool = True) -> DataFrame:

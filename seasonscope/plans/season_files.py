@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import careers, cleaning, curves, features, forecast, scoring, similarity
+from ..operators import careers, cleaning, curves, features, forecast, identity, scoring, similarity
 from ..session import work_dir
 from ..sources import season_files as sf
 from ..sources import sinks, tables
@@ -78,6 +78,11 @@ def duplicate_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return sf.duplicate_files(tables.season_lines(spark, data_dir))
 
 
+def person_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people behind the names of both feeds, told apart by year of birth."""
+    return identity.person_registry(parse_season_lines(spark, data_dir), tables.season_stats(spark, data_dir))
+
+
 # ---------------------------------------------------------------- the jobs
 
 @dataclass(frozen=True)
@@ -161,6 +166,11 @@ def build_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return _players(spark, data_dir)[0]
 
 
+def build_players_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The players table of all season files in a folder."""
+    return score_season_files(spark, sf.read_season_folder(spark, folder), new_workspace(spark))
+
+
 def build_age_table(spark: SparkSession, data_dir: str) -> DataFrame:
     players, ws = _players(spark, data_dir)
     sinks.save_table(age_table(players), ws.table("age"))

@@ -77,6 +77,19 @@ QUARANTINE_MALFORMED_LINES = ("WITH" + LINES_CTE +
 CLEAN_SEASON_PANEL = "WITH" + PANEL_CTE + "\nSELECT * FROM panel"
 BUILD_PLAYERS = "WITH" + PLAYERS_CTE + "\nSELECT * FROM players"
 
+PERSON_REGISTRY = "WITH" + LINES_CTE.replace("WHERE year BETWEEN 1980 AND 2016", "") + """,
+seen AS (
+  SELECT league, name, year, age, team FROM records WHERE name IS NOT NULL
+  UNION ALL SELECT league, replace(name, '*', ''), year, age, team FROM season_stats WHERE name IS NOT NULL),
+people AS (
+  SELECT league, name, year - age AS birth_year, min(year) AS first_year, max(year) AS last_year,
+    count(DISTINCT year) AS seasons,
+    coalesce(list(DISTINCT team ORDER BY team) FILTER (team <> 'TOT'), CAST([] AS VARCHAR[])) AS teams
+  FROM seen GROUP BY league, name, birth_year)
+SELECT p.*, (SELECT count(*) FROM people o WHERE o.league = p.league AND o.name = p.name
+             AND o.birth_year IS NOT NULL AND o.birth_year IS DISTINCT FROM p.birth_year) AS namesakes
+FROM people p"""
+
 # -------------------------------------------------------------- file checks
 
 _CHECKED = ["GS", *"FG,FGA,FG%,3P,3PA,3P%,2P,2PA,2P%,eFG%,FT,FTA,FT%,ORB,DRB,TRB,AST,STL,BLK,TOV,PF,PTS".split(",")]

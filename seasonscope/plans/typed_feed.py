@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import careers, cleaning, curves, features, forecast, profile, quality, scoring, similarity
+from ..operators import (analogues, careers, cleaning, corrections, curves, features, forecast, profile, quality, ranks,
+                         scoring, similarity)
 from ..sources import tables
 from ..session import saved
 from ..spec import TYPED
@@ -66,6 +67,17 @@ def score_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_panel(spark, data_dir)
 
 
+def player_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player season's exact place among its league season, from 0 to 1."""
+    scored = scored_panel(spark, data_dir).select("league", "year", "name", "ztot")
+    return ranks.percentile_ranks(scored, ["league", "year"], "ztot")
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total scores as first reported and as they stand after late records."""
+    return corrections.correction_impact(tables.season_stats(spark, data_dir), TYPED)
+
+
 # ---------------------------------------------------------------- profiles
 
 ATTACHED_MEASURES = ["fgp", "ftp", "fg3", "trb", "ast", "stl", "blk", "tov", "pts"]
@@ -346,6 +358,13 @@ def forecast_next_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("target", "league", "name", "year", "prediction", "label")
 
 
+def forecast_by_similar_careers(spark: SparkSession, data_dir: str, k_top: int = 5) -> DataFrame:
+    """Next season's total score from what players with similar careers did next."""
+    panel = saved(players(spark, data_dir), "players")
+    last_year = features.last_period(panel, TYPED)
+    return analogues.forecast_by_similar_careers(careers.exclude_first_cohort(panel, TYPED), last_year, k_top, TYPED)
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str, backtest_year: int | None = None) -> DataFrame:
     """Train before an observed season, forecast it, report RMSE per target."""
     lag = lag_feature_table(spark, data_dir)

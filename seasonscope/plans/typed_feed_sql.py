@@ -103,6 +103,26 @@ MAXABS_NORMALIZED_SCORES = "WITH" + SCORED_CTE + (
 COMPOSITE_TOTALS = "WITH" + SCORED_CTE + "\nSELECT league, year, name, ztot, ntot FROM scored"
 SCORE_SEASON_STATS = "WITH" + SCORED_CTE + f"\nSELECT {_ROW}, {_SCORE_COLS} FROM scored"
 
+PLAYER_PERCENTILE_RANKS = "WITH" + SCORED_CTE + """
+SELECT league, year, name, ztot, CASE
+  WHEN ztot IS NULL THEN NULL
+  WHEN count(ztot) OVER (PARTITION BY league, year) = 1 THEN 0.0
+  ELSE (rank() OVER (PARTITION BY league, year ORDER BY ztot NULLS LAST) - 1)
+       / (count(ztot) OVER (PARTITION BY league, year) - 1) END AS percentile
+FROM scored"""
+
+CORRECTION_IMPACT = f"""
+WITH dated AS (
+  SELECT *, min(loaded_at) OVER (PARTITION BY league, year, replace(name, '*', ''), team) AS first_at FROM season_stats),
+first_reports AS (SELECT * FROM dated WHERE loaded_at = first_at),
+late AS (
+  SELECT league, year, replace(name, '*', '') AS name, bool_or(loaded_at > first_at) AS late_record
+  FROM dated GROUP BY ALL),
+before AS (WITH{SCORED_CTE.replace("season_stats", "first_reports")} SELECT league, year, name, ztot, ntot FROM scored),
+now AS (WITH{SCORED_CTE} SELECT league, year, name, ztot, ntot FROM scored)
+SELECT league, year, name, late_record, before.ztot AS first_ztot, now.ztot, before.ntot AS first_ntot, now.ntot
+FROM now JOIN before USING (league, year, name) JOIN late USING (league, year, name)"""
+
 # --------------------------------------------------------------- profiles
 
 
@@ -274,22 +294,21 @@ LAG_FEATURE_TABLE = "WITH" + HORIZON_CTE + "\nSELECT * FROM lagged"
 
 # ------------------------------------------------------------- similarity
 
-_CAREER_ORDER = "PARTITION BY league, name ORDER BY exp NULLS LAST, year"
-
 
-def _vectors(source: str) -> str:
+def _vectors(source: str, nulls: str = "NULLS LAST") -> str:
+    order = f"PARTITION BY league, name ORDER BY exp {nulls}, year"
     return f"""
-  SELECT league, name, CAST(row_number() OVER ({_CAREER_ORDER}) - 1 AS INTEGER) AS k, year,
-    flatten(list({_ZLIST}) OVER ({_CAREER_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS vector
+  SELECT league, name, CAST(row_number() OVER ({order}) - 1 AS INTEGER) AS k, year,
+    flatten(list({_ZLIST}) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS vector
   FROM {source}"""
 
 
 CAREER_PREFIX_VECTORS = "WITH" + PLAYERS_CTE + "\n" + _vectors("players")
 
-def pair_ctes() -> str:
+def pair_ctes(nulls: str = "NULLS LAST") -> str:
     """CTEs after ``remaining``: prefix vectors and all career pairs."""
     return f""",
-vec AS ({_vectors("remaining")}),
+vec AS ({_vectors("remaining", nulls)}),
 career_pairs AS (
   SELECT a.league, a.k AS experience, a.year, a.name, b.name AS similar_player,
     sqrt(list_reduce(list_transform(range(1, len(a.vector) + 1),
@@ -320,6 +339,24 @@ SELECT similar_player, experience, similarity_score, rank FROM (
   SELECT *, CAST(row_number() OVER (ORDER BY similarity_score, similar_player) AS INTEGER) AS rank FROM latest)
 WHERE rank <= 10"""
 
+FORECAST_BY_SIMILAR_CAREERS = "WITH" + COHORT_CTE + pair_ctes("NULLS FIRST") + """,
+steps AS (
+  SELECT league, name, year, ztot, row_number() OVER w - 1 AS k, lead(ztot) OVER w - ztot AS change
+  FROM remaining WINDOW w AS (PARTITION BY league, name ORDER BY exp NULLS FIRST, year)),
+active AS (SELECT * FROM steps WHERE year = (SELECT max(year) FROM players)),
+ranked AS (
+  SELECT a.league, a.name, p.similar_player, s.change,
+    row_number() OVER (PARTITION BY a.league, a.name ORDER BY p.similarity_score, p.similar_player) AS rank
+  FROM active a JOIN career_pairs p ON p.league = a.league AND p.name = a.name AND p.experience = a.k
+  JOIN steps s ON s.league = a.league AND s.name = p.similar_player AND s.k = a.k
+  WHERE p.similarity_score IS NOT NULL AND s.change IS NOT NULL),
+closest AS (
+  SELECT league, name, avg(change) AS change, list(similar_player ORDER BY rank) AS similar
+  FROM ranked WHERE rank <= 5 GROUP BY league, name)
+SELECT a.league, a.name, a.year + 1 AS year, a.ztot + c.change AS prediction,
+  coalesce(c.similar, CAST([] AS VARCHAR[])) AS similar_players
+FROM active a LEFT JOIN closest c ON c.league = a.league AND c.name = a.name"""
+
 # ---------------------------------------------------------------- reports
 
 BEST_SEASON_PER_LEAGUE_YEAR = "WITH" + SCORED_CTE + """

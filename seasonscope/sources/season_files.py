@@ -9,10 +9,11 @@ spread over the line table and stays in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import first_bad_index, strip_marker
+from ..session import saved
 from ..spec import FILE_HEADER, FILE_MEASURES
 
 NAME_PATTERN = r"^leagues_([A-Z]+)_([0-9]{4})_"
@@ -28,6 +29,32 @@ STAGED_SCHEMA = "league string, file_name string, line_no int, line string, year
 DEFAULT_FIRST_YEAR, DEFAULT_LAST_YEAR = 1980, 2016
 
 
+def read_season_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all season files under ``folder``: file_name, line_no,
+    modified_at and line, as in a table of delivered lines.
+
+    Files with other names are ignored.  Large files are read in several
+    parts at once, so a line's number is its place in its part plus the lines of
+    the parts before.  The lines are saved before they are numbered: a file that
+    is replaced meanwhile cannot give lines of two versions.
+    """
+    part = ["file_name", "_start"]
+    # Spark gives the name as in a URL, where blanks are encoded but "+" is not.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    read = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "leagues_*").text(folder)
+            .select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("_start"),
+                    F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+                    F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+            .where(F.col("file_name").rlike(NAME_PATTERN)))
+    lines = saved(read, "season-folder")
+    before = F.coalesce(F.sum("_lines").over(
+        Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = (lines.groupBy(*part).agg(F.count("*").alias("_lines"), F.min("_id").alias("_first"))
+             .select(*part, (before + 1 - F.col("_first")).alias("_shift")))
+    return lines.join(parts, part).select(
+        "file_name", (F.col("_id") + F.col("_shift")).cast("int").alias("line_no"), "modified_at", "line")
+
+
 def file_league(name: Column) -> Column:
     return F.nullif(F.regexp_extract(name, NAME_PATTERN, 1), F.lit(""))
 
