@@ -12,6 +12,7 @@ from seasonscope.session import work_dir
 from . import (decontamination, fill_in_middle, inner_products, language, near_duplicates, packing, passages,
                personal_data, quality, sentence_pieces, sharding, token_files, whitening)
 from .storage import held_out, read_table
+from .tokens import TEXT_BYTES
 
 
 def tokenizer_file(name: str) -> str:
@@ -104,9 +105,9 @@ def token_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", (F.col("ids_before") + F.col("shard_start")).alias("start"), "n_tokens", "ids_crc32"))
 
 
-def packed_documents(documents: DataFrame, capacity: int = 2048) -> DataFrame:
+def packed_documents(documents: DataFrame, capacity: int = 2048, text_bytes: int = TEXT_BYTES) -> DataFrame:
     """The place of every document piece in the training sequences."""
-    pieces = packing.token_pieces(documents, tokenizer_file("word_bpe_49k.json"), capacity, end_id=0)
+    pieces = packing.token_pieces(documents, tokenizer_file("word_bpe_49k.json"), capacity, end_id=0, text_bytes=text_bytes)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.best_fit(digests, capacity)
 

@@ -93,7 +93,7 @@ class _Scorer:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = text_words(text)
-        if not self.languages or not any(map(str.isalpha, words)):
+        if not self.languages or not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0
         total = np.zeros(len(self.languages))
         for first in range(0, len(words), 100_000):

@@ -187,6 +187,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that ``near_duplicates`` keeps, with all their columns."""
-    dropped = near_duplicates(documents, shingle_words, percent).where("NOT kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti")
+    """The first row of each group of near duplicates, with all its columns. Repeated
+    rows are duplicates like any others, and rows without doc_id are compared as well.
+    All rows without words stay."""
+    row = "_row"
+    rows = saved(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle_words, percent)
+    return rows.join(found.where("NOT kept").select(F.col("doc_id").alias(row)), row, "left_anti").drop(row)

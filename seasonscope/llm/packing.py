@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import bound_batches, saved
-from .tokens import encode_documents
+from .tokens import TEXT_BYTES, encode_documents
 
 #: Rows of one size are numbered in this many parts, since one size may hold most rows.
 PARTS = 8
 
 
-def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int,
+                 text_bytes: int = TEXT_BYTES) -> DataFrame:
     """Token ids of every document with its end id, cut into pieces of at most
     ``capacity`` ids: (doc_id, piece, start, length, ids), ids as little-endian
     unsigned 32-bit integers. NULL and empty texts give one piece, the end id."""
@@ -36,7 +37,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, ids in encode_documents(batch, tokenizer_path, end_id):
+            for key, ids in encode_documents(batch, tokenizer_path, end_id, text_bytes=text_bytes):
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start:start + capacity]
                     rows.append((key, piece, start, len(part), part.astype("<u4").tobytes()))

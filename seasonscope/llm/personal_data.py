@@ -3,13 +3,14 @@
 Exact rules select spans that are certain: well-formed e-mail addresses, IP and
 phone numbers, and card numbers with a valid check digit. Wider generators propose
 everything that looks similar. Boosted trees learn, from how a candidate is written
-and what surrounds it, how often such candidates satisfy the exact rule. For each
-kind, the lowest probability at which enough held-back candidates are right
-becomes the threshold above which further spans are selected.
+and what surrounds it, how likely a candidate is one of the certain ones, which are also
+shown in forms that the exact rules do not cover. For each kind, a threshold is set by
+held-back examples, and likelier candidates are selected too.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -24,8 +25,10 @@ from .storage import bound_batches, bounded_sample, saved
 KINDS = ("email", "ip", "card", "phone")
 #: Documents from which the trees learn.
 TRAINING_ROWS = 20_000
-#: Share of candidates above a threshold that must satisfy the exact rule.
-PRECISION = 0.9
+#: A candidate is selected if it is at least this close to the average true one.
+CLOSE = 0.9
+#: Where fewer of the like are known examples, no further candidates are selected.
+LEAST_KNOWN = 0.5
 SPANS = "array<struct<kind:string,start:int,end:int,exact:boolean>>"
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -82,7 +85,8 @@ def exact_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> list[Span]:
-    """Everything that resembles personal data; candidates may overlap."""
+    """Everything that resembles personal data; candidates may overlap. A number with a
+    wrong check digit is no card, however it is written."""
     spans = [*_emails(text)]
     if any(mark in text for mark in ("(at", "[at", "(@", "[@")):
         spans += [(m.start(), 0, m.end()) for m in _SPELLED.finditer(text)]
@@ -90,7 +94,7 @@ def candidates(text: str) -> list[Span]:
         n = len(_digits(m[0]))
         if m[0].count(".") == 3 and n <= 12:
             spans.append((m.start(), 1, m.end()))
-        if 13 <= n <= 19:
+        if 13 <= n <= 19 and _passes_luhn(_digits(m[0])):
             spans.append((m.start(), 2, m.end()))
         if 9 <= n <= 15:
             spans.append((m.start(), 3, m.end()))
@@ -99,7 +103,7 @@ def candidates(text: str) -> list[Span]:
 
 def span_features(text: str, span: Span) -> list[float]:
     """How a candidate is written and what stands around it. What the exact rules
-    test (check digit, plus sign, part values) is left out."""
+    test (plus sign, part values) is left out."""
     start, kind, end = span
     body, before, after = text[start:end].lstrip("+"), text[max(0, start - 24):start], text[end:end + 24]
     groups = [len(g) for g in _DIGITS.findall(body)] or [0]
@@ -131,19 +135,46 @@ def _margin(trees: list, weights: list[float], x: list[float]) -> float:
     return total
 
 
-def train(documents: DataFrame, rows: int = TRAINING_ROWS, precision: float = PRECISION) -> dict | None:
+def other_forms(text: str) -> tuple[str, set[Span]]:
+    """The text with its phone numbers written without a plus sign and its e-mail
+    addresses spelled out, and where these then stand."""
+    parts, spans, done, length = [], set(), 0, 0
+    for start, kind, end in exact_spans(text):
+        if kind not in (0, 3) or start < done:
+            continue
+        if kind == 3:
+            body = text[start + 1:end]
+        else:
+            name, _, host = text[start:end].partition("@")
+            body = f"{name} (at) {host.replace('.', ' (dot) ')}"
+        parts += [text[done:start], body]
+        length += start - done
+        spans.add((length, kind, length + len(body)))
+        length, done = length + len(body), end
+    return "".join([*parts, text[done:]]), spans
+
+
+def train(documents: DataFrame, rows: int = TRAINING_ROWS) -> dict | None:
     """Boosted trees and a threshold per kind from about ``rows`` documents.
 
-    Every fourth candidate is held back to set the thresholds. Returns None if the
-    candidates are all right or all wrong, or if no threshold is precise enough:
-    then only the exact rules apply.
+    Known examples are the exact spans, also written in other forms. Every other
+    candidate may or may not be personal data, so the trees learn how likely a
+    candidate is a known example. Held-back known examples show how high that is for
+    true ones: candidates that come close are selected, provided that known examples
+    are not rare among their like. Returns None if there are no examples or nothing
+    else, or if they cannot be told apart: then only the exact rules apply. Repeated
+    rows count again, and columns other than doc_id and text are ignored.
     """
     bound_batches(documents.sparkSession)
 
     def propose(texts: pd.Series) -> pd.Series:
         def of(text: str | None) -> list:
             exact = set(exact_spans(text or ""))
-            return [[float(s in exact), *span_features(text, s)] for s in candidates(text or "")]
+            found = [[float(s in exact), *span_features(text, s)] for s in candidates(text or "")]
+            if exact:
+                changed, spans = other_forms(text)
+                found += [[1.0, *span_features(changed, s)] for s in spans.intersection(candidates(changed))]
+            return found
         return texts.map(of)
 
     sample = bounded_sample(documents.where("text IS NOT NULL").select("doc_id", "text"), "doc_id", rows)
@@ -151,18 +182,18 @@ def train(documents: DataFrame, rows: int = TRAINING_ROWS, precision: float = PR
     rated = saved(proposed.select(
         F.col("col")[0].alias("label"), F.slice("col", 2, 1000).alias("x"),
         (F.pmod(F.xxhash64("doc_id", "pos"), F.lit(4)) == 0).alias("held_back")), "span-candidates")
-    rated = rated.withColumn("features", array_to_vector("x")).coalesce(1)  # bounded by ``rows``
+    rated = rated.withColumn("features", array_to_vector("x"))
     if rated.where("NOT held_back").agg(F.count_distinct("label")).first()[0] < 2:
         return None
     model = GBTClassifier(labelCol="label", maxIter=10, maxDepth=3, maxBins=16, seed=1).fit(rated.where("NOT held_back"))
-    judged = (model.transform(rated.where("held_back"))
-              .select("label", "x", vector_to_array("rawPrediction")[1].alias("margin")).toPandas())
-    thresholds: dict[int, float] = {}
-    for kind in range(len(KINDS)):
-        own = judged[judged["x"].map(lambda x: x[kind] == 1)].groupby("margin")["label"].agg(["sum", "count"])[::-1]
-        precise = own.index[own["sum"].cumsum() >= precision * own["count"].cumsum()]
-        if len(precise):
-            thresholds[kind] = float(precise.min())
+    kind = F.array_position(F.slice("x", 1, len(KINDS)), F.lit(1.0)).cast("int") - 1
+    true_ones = (model.transform(rated.where("held_back AND label = 1")).groupBy(kind.alias("kind"))
+                 .agg(F.avg(vector_to_array("probability")[1]).alias("chance")).collect())
+    thresholds = {}
+    for row in true_ones:
+        if row.chance >= LEAST_KNOWN:
+            chance = CLOSE * row.chance
+            thresholds[row.kind] = math.log(chance / (1 - chance)) / 2  # as the sum of the trees
     if not thresholds:
         return None
     return {"trees": [_flat(tree._java_obj.rootNode()) for tree in model.trees], "weights": list(model.treeWeights),

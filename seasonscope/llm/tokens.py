@@ -21,7 +21,8 @@ from tokenizers import Tokenizer
 #: Two blanks in a row; a tokenizer that keeps blanks groups them by what follows.
 _BLANKS = r"[\s\v\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]{2}"
 _MARK = "\ue000"
-_TEXT_BYTES = 8_000_000
+#: Text encoded at once. Less takes a little more time and up to 100 MB less memory.
+TEXT_BYTES = 8_000_000
 
 
 class TextEncoder:
@@ -92,7 +93,7 @@ def text_encoder(path: str, remembered: int) -> TextEncoder:
 
 
 def encode_documents(batch: pa.RecordBatch, path: str, end_id: int,
-                     remembered: int = 300_000) -> Iterator[tuple[int, np.ndarray]]:
+                     remembered: int = 300_000, text_bytes: int = TEXT_BYTES) -> Iterator[tuple[int, np.ndarray]]:
     """(doc_id, ids with the end id) of each row of a (doc_id, text) batch.
 
     A worker remembers the ids of up to ``remembered`` pieces, at about 160 bytes each.
@@ -102,7 +103,7 @@ def encode_documents(batch: pa.RecordBatch, path: str, end_id: int,
     first = 0
     while first < len(keys):  # a few megabytes of text at a time
         done = sizes[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(sizes, done + _TEXT_BYTES)))
+        last = max(first + 1, int(np.searchsorted(sizes, done + text_bytes)))
         ids, ends = text_encoder(path, remembered).encode(texts.slice(first, last - first))
         start = 0
         for key, end in zip(keys[first:last], ends.tolist()):
