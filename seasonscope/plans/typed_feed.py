@@ -224,11 +224,14 @@ def longest_known_career(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 
 def similar_to_player(spark: SparkSession, data_dir: str, league: str | None = None,
                       name: str | None = None, k_top: int = 10) -> DataFrame:
-    """Closest careers to one player (by default the longest known career)."""
+    """Closest careers to one player (by default the longest known career).  Only the
+    player's league is scored."""
     if league is None or name is None:
         league, name = longest_known_career(spark, data_dir)
-    return similarity.similar_to_player(comparable_players(spark, data_dir), league,
-                                        name.replace("*", ""), k_top, TYPED)
+    stats = tables.season_stats(spark, data_dir).where(F.col("league") == league)
+    scored = scoring.score_panel(cleaning.dedup_season_stats(stats, TYPED), TYPED)
+    known = careers.exclude_first_cohort(careers.add_experience(scored, TYPED), TYPED)
+    return similarity.similar_to_player(known, league, name.replace("*", ""), k_top, TYPED)
 
 
 # ----------------------------------------------------------------- reports

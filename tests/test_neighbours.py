@@ -5,6 +5,7 @@ the exact lists."""
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,8 +71,7 @@ def test_approximate_lists_are_bounded_exact_and_recall_most(spark, small_dir):
     vectors = typed_feed.comparable_vectors(spark, small_dir)
     pairs = similarity.career_pairs(vectors, TYPED)
     exact = similarity.nearest(pairs, 5)
-    # Cells of about 6 players, each player searching 4 of them: about the
-    # share of cells the default settings search in a league of 6,000 players.
+    # Cells of about 6 players, each player searching 4 of them.
     approx = similarity.approx_nearest_careers(vectors, 5, cell_rows=6, probes=4, spec=TYPED, block_rows=8)
     sizes = vectors.groupBy("league", "k").count().collect()
     assert max(r["count"] for r in sizes) > 4 * 6, "the test needs groups split into several cells"
@@ -96,6 +96,24 @@ def test_approximate_lists_are_bounded_exact_and_recall_most(spark, small_dir):
     assert hits >= 0.9 * len(exact_keys), (hits, len(exact_keys))
 
 
+def test_most_neighbours_are_found_in_a_large_group(spark):
+    rng = np.random.default_rng(11)
+    n = 20_000  # made-up careers of five seasons: lasting skill and chance
+    skill = rng.normal(size=(n, 9))
+    vectors = np.hstack([skill + rng.normal(scale=0.7, size=(n, 9)) for _ in range(5)])
+    names = [f"p{i:05d}" for i in range(n)]
+    df = spark.createDataFrame(pd.DataFrame({"league": "L", "name": names, "k": 4, "vector": list(vectors)}),
+                               "league string, name string, k int, vector array<double>")
+    found: dict[str, set] = {}
+    for r in similarity.approx_nearest_careers(df).select("name", "similar_player").collect():
+        found.setdefault(r.name, set()).add(r.similar_player)
+    asked = rng.choice(n, 500, replace=False)
+    distance = (vectors**2).sum(1) - 2 * vectors[asked] @ vectors.T
+    distance[np.arange(500), asked] = np.inf
+    hits = sum(names[j] in found[names[i]] for i, row in zip(asked, np.argsort(distance, axis=1)[:, :5]) for j in row)
+    assert hits >= 0.9 * 500 * 5
+
+
 def test_nearest_plan_has_no_row_at_a_time_python(spark, small_dir):
     text = spark.sparkContext._jvm.PythonSQLUtils.explainString(
         typed_feed.approx_nearest_careers(spark, small_dir)._jdf.queryExecution(), "formatted")
