@@ -9,15 +9,16 @@ table, which cuts the lineage back to the raw lines.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import careers, cleaning, curves, features, forecast, identity, scoring, similarity
-from ..session import work_dir
+from ..session import saved, work_dir
 from ..sources import season_files as sf
-from ..sources import sinks, tables
+from ..sources import releases, sinks, tables
 from ..spec import FILES, TARGETS, experience_cols
 
 FIRST_YEAR, LAST_YEAR = sf.DEFAULT_FIRST_YEAR, sf.DEFAULT_LAST_YEAR
@@ -30,7 +31,10 @@ def tagged_lines(spark: SparkSession, data_dir: str, first: int | None = None, l
 
 def players_from_lines(tagged: DataFrame) -> DataFrame:
     """Parse, deduplicate, score and add experience: the players rows."""
-    records = sf.typed_fields(sf.classify_lines(tagged))
+    return players_from_records(sf.typed_fields(sf.classify_lines(tagged)))
+
+
+def players_from_records(records: DataFrame) -> DataFrame:
     panel = cleaning.dedup_file_records(records, FILES)
     scored = scoring.score_panel(panel, FILES)
     return careers.add_experience(scored, FILES).select(*experience_cols(FILES))
@@ -114,13 +118,21 @@ def new_workspace(spark: SparkSession, purpose: str = "season-files") -> Workspa
 def score_season_files(spark: SparkSession, lines: DataFrame, ws: Workspace, first: int | None = None,
                        last: int | None = None, mode: str = "error") -> DataFrame:
     """Stage, quarantine, parse, score and save the players table."""
-    sf.write_staged(sf.tag_season_lines(lines, first, last), ws.staged)
-    staged = sf.read_staged(spark, ws.staged)
-    sf.quarantine(staged).write.mode("overwrite").parquet(ws.quarantine)
-    sinks.save_table(players_from_lines(staged), ws.table("players"), mode)
+    sinks.save_table(scored_players(spark, lines, ws, first, last), ws.table("players"), mode)
     return spark.table(ws.table("players"))
 
 
+def scored_players(spark: SparkSession, lines: DataFrame, ws: Workspace, first: int | None = None,
+                   last: int | None = None) -> DataFrame:
+    """The players rows of the given years.  Lines are staged by year and parsed once;
+    malformed ones go to the quarantine."""
+    sf.write_staged(sf.tag_season_lines(lines, first, last), ws.staged)
+    staged = sf.between_years(sf.read_staged(spark, ws.staged), first, last)  # an earlier run may have staged more
+    parsed = saved(sf.typed_records(sf.classify_lines(staged)), "records")
+    sf.malformed(parsed).write.mode("overwrite").parquet(ws.quarantine)
+    return players_from_records(parsed.where(F.col("reason").isNull()).drop("reason", "field"))
+
+
 def age_table(players: DataFrame) -> DataFrame:
     return curves.value_delta_curve(careers.with_successive_deltas(players, FILES), "age", "age")
 
@@ -217,23 +229,30 @@ def publish_all_tables(spark: SparkSession, data_dir: str, first: int = FIRST_YE
                        horizon: int | None = None, mode: str = "error", workspace: Workspace | None = None) -> DataFrame:
     """From the season files to the six published tables; returns row counts.
 
-    With ``error`` an existing table stops the run before anything is
-    written; with ``overwrite`` all six are replaced.
+    With ``error`` existing tables stop the run before anything is written; with
+    ``overwrite`` all six are replaced together, in one step at the end.
     """
+    if mode not in ("error", "errorifexists", "overwrite"):
+        raise ValueError(f"unsupported save mode {mode!r}")
     ws = workspace or new_workspace(spark, "publish")
-    if mode in ("error", "errorifexists"):
-        existing = [t for t in PUBLISHED if sinks.table_exists(spark, ws.table(t).replace("`", ""))]
-        if existing:
-            raise RuntimeError(f"tables already exist: {existing}")
-    players = score_season_files(spark, tables.season_lines(spark, data_dir), ws, first, last, mode)
-    sinks.save_table(age_table(players), ws.table("age"), mode)
-    sinks.save_table(experience_table(players), ws.table("experience"), mode)
+    releases.check_names(spark, ws.database, PUBLISHED)
+    if mode != "overwrite" and releases.current_version(spark, ws.database) is not None:
+        raise RuntimeError(f"tables already exist: {list(PUBLISHED)}")
+    version = uuid.uuid4().hex
+
+    def add(name: str, rows: DataFrame) -> DataFrame:
+        return releases.add_version(rows, ws.database, name, version)
+
+    players = add("players", scored_players(spark, tables.season_lines(spark, data_dir), ws, first, last))
+    add("age", age_table(players))
+    add("experience", experience_table(players))
     h = horizon if horizon is not None else last + 1
-    sinks.save_table(ml_table(players, h), ws.table("ml"), mode)
-    sinks.save_table(similar_table(players), ws.table("similar"), mode)
-    forecasts = tuned_forecasts(spark.table(ws.table("ml")), h)
+    ml = add("ml", ml_table(players, h))
+    add("similar", similar_table(players))
+    forecasts = tuned_forecasts(ml, h)
     print_rmse(forecast.rmse_by_target(forecasts))
-    sinks.save_table(regression_total(forecasts), ws.table("regression_total"), mode)
+    add("regression_total", regression_total(forecasts))
+    releases.publish(spark, ws.database, PUBLISHED, version)
     counts = [(t, spark.table(ws.table(t)).count()) for t in PUBLISHED]
     return spark.createDataFrame(counts, "table_name string, row_count long")
 

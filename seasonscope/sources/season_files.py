@@ -81,6 +81,10 @@ def tag_season_lines(lines: DataFrame, first: int | None = None, last: int | Non
     tagged = (lines.where(name.rlike(NAME_PATTERN) & has_separator(F.col("line")))
               .select(file_league(name).alias("league"), file_year(name).alias("year"),
                       "file_name", "line_no", "line"))
+    return between_years(tagged, first, last)
+
+
+def between_years(tagged: DataFrame, first: int | None, last: int | None) -> DataFrame:
     if first is not None:
         tagged = tagged.where(F.col("year") >= first)
     return tagged if last is None else tagged.where(F.col("year") <= last)
@@ -139,9 +143,14 @@ def _blank_null(i: int) -> Column:
 
 def typed_fields(classified: DataFrame) -> DataFrame:
     """Typed record of each well-formed data line, with its line kept."""
-    ok = classified.where(F.col("reason").isNull())
+    return typed_records(classified.where(F.col("reason").isNull())).drop("reason", "field")
+
+
+def typed_records(classified: DataFrame) -> DataFrame:
+    """Typed record of each data line; malformed lines have no values, only a reason."""
+    fields = F.when(F.col("reason").isNull(), F.col("_f"))
     measures = [_blank_null(i).cast("double").alias(m) for i, m in zip(range(9, FIELDS + 1), FILE_MEASURES)]
-    return ok.select(
+    return classified.withColumn("_f", fields).select(
         "file_name", "line_no", "league", "year",
         _blank_null(1).cast("int").alias("rk"),
         F.nullif(strip_marker(_field(2)), F.lit("")).alias("name"),
@@ -152,7 +161,7 @@ def typed_fields(classified: DataFrame) -> DataFrame:
         _blank_null(7).cast("int").alias("gs"),
         _blank_null(8).cast("double").alias("mp"),
         *measures,
-        "line",
+        "line", "reason", "field",
     )
 
 
@@ -163,7 +172,11 @@ def parse_season_lines(tagged: DataFrame) -> DataFrame:
 
 def quarantine(tagged: DataFrame) -> DataFrame:
     """Data lines that cannot be parsed, with the reason and first bad field."""
-    return (classify_lines(tagged).where(F.col("reason").isNotNull())
+    return malformed(classify_lines(tagged))
+
+
+def malformed(classified: DataFrame) -> DataFrame:
+    return (classified.where(F.col("reason").isNotNull())
             .select("file_name", "line_no", "league", "year", "reason", "field", "line"))
 
 
