@@ -13,9 +13,12 @@ passage are kept, a few per hundred words. Documents that share a passage have
 windows with the same smallest shingle, and the windows, laid over each other,
 still leave room for the passage.
 
-For these, every document is compared with the first document that has the same smallest
-shingle, so a passage in very many documents gives one pair for each of them. Pairs
-that agree under enough hash functions are verified word by word.
+For these, every document is first compared with the first document that has the same
+smallest shingle, so a passage in very many documents gives one pair for each of them.
+Pairs that agree under enough hash functions are verified word by word. That leaves
+documents that share a passage with each other, but only a phrase of it with the first.
+So wherever documents of one smallest shingle are still unconnected, the words around it
+are compared among all of them, in blocks, until everything similar is connected.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ from .storage import saved
 
 HASHES = 4
 ENOUGH_HASHES = 2
+#: Up to this many surroundings of one key are compared in a task; in very large groups, more.
+BLOCK_WINDOWS = 256
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -58,6 +63,29 @@ def stretch_hashes(places: np.ndarray, width: int, shingle_words: int) -> np.nda
     return total
 
 
+class _Texts:
+    """The texts of a batch that are long enough for a passage, laid end to end.
+
+    ``row``, ``start`` and ``end`` tell where each one came from and lies, ``places``
+    has the hash of the shingle that starts at every word. The last shingles of a text
+    reach into the next one: a stretch counts only if it begins at one of ``starts``.
+    """
+
+    def __init__(self, texts: pa.Array, shingle_words: int, width: int):
+        least_words = width + shingle_words - 1
+        found = [(row, words) for row, words in enumerate(word_hashes(texts.cast(pa.string())))
+                 if len(words) >= least_words]
+        self.row = np.array([row for row, _ in found], np.int64)
+        sizes = np.array([len(words) for _, words in found], np.int64)
+        self.end = np.cumsum(sizes)
+        self.start = self.end - sizes
+        self.text = np.repeat(np.arange(len(found)), sizes)
+        self.places = shingles(np.concatenate([words for _, words in found]), shingle_words) if found else np.zeros(0, np.uint64)
+        self.text = self.text[:len(self.places)]
+        at = np.arange(len(self.places))
+        self.starts = np.flatnonzero(at + least_words <= self.end[self.text])
+
+
 def _exact(documents: DataFrame, shingle_words: int, width: int) -> DataFrame:
     """(a, b, doc_id, start, end, others): the words of document b that other documents
     repeat exactly, the first of these documents, and how many others have the same stretch."""
@@ -65,26 +93,27 @@ def _exact(documents: DataFrame, shingle_words: int, width: int) -> DataFrame:
     stretch_schema = pa.schema([("stretch", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32())])
     least_words = width + shingle_words - 1
 
-    def long_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for row, words in enumerate(word_hashes(batch.column("text").cast(pa.string()))):
-            if len(words) >= least_words:
-                yield row, shingles(words, shingle_words)
-
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for row, places in long_texts(batch):
-                found = np.unique(stretch_keys(places, width)).view(np.int64)
-                yield pa.record_batch([found, np.full(len(found), ids[row])], schema=key_schema)
+            texts = _Texts(batch.column("text"), shingle_words, width)
+            if not len(texts.row):
+                continue
+            key, text = stretch_keys(texts.places, width)[texts.starts], texts.text[texts.starts]
+            new = np.concatenate([[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])])
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[texts.row]
+            yield pa.record_batch([key[new].view(np.int64), ids[text[new]]], schema=key_schema)
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for row, places in long_texts(batch):
-                shared = batch.column("keys")[row].values.to_numpy(zero_copy_only=False).view(np.uint64)
-                at = np.flatnonzero(np.isin(stretch_keys(places, width), shared))
-                found = stretch_hashes(places, width, shingle_words)[at].view(np.int64)
-                yield pa.record_batch([found, np.full(len(at), ids[row]), at.astype(np.int32)], schema=stretch_schema)
+            texts = _Texts(batch.column("text"), shingle_words, width)
+            if not len(texts.row):
+                continue
+            shared = batch.column("keys").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            at = texts.starts[np.isin(stretch_keys(texts.places, width)[texts.starts], shared)]
+            found = stretch_hashes(texts.places, width, shingle_words)[at].view(np.int64)
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[texts.row]
+            text = texts.text[at]
+            yield pa.record_batch([found, ids[text], (at - texts.start[text]).astype(np.int32)], schema=stretch_schema)
 
     keyed = saved(documents.mapInArrow(keys, "key long, doc_id long"), "stretch-keys")
     repeated = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
@@ -101,19 +130,45 @@ def _exact(documents: DataFrame, shingle_words: int, width: int) -> DataFrame:
             .select("a", F.col("doc_id").alias("b"), "doc_id", "start", "end", "others"))
 
 
-def compact_windows(hashes: np.ndarray, width: int) -> list[tuple[int, int, int]]:
-    """(c, l, r) of the Cartesian tree's nodes that span at least ``width`` places."""
-    found, open_ranges = [], [(0, len(hashes))]
-    while open_ranges:
-        left, right = open_ranges.pop()
-        if right - left < width:
-            continue
-        at = left + int(hashes[left:right].argmin())
-        if hashes[at] == _NONE:
-            continue
-        found.append((at, left, right))
-        open_ranges += [(left, at), (at + 1, right)]
-    return found
+def compact_windows(hashes: np.ndarray, width: int, starts: np.ndarray | None = None,
+                    ends: np.ndarray | None = None) -> np.ndarray:
+    """Rows (c, l, r): the Cartesian tree's nodes that span at least ``width`` places.
+
+    Such a node is the smallest of some stretch of ``width`` places, and so are all
+    nodes above it. The tree is thus built from these few places alone. ``starts`` and
+    ``ends`` tell where several texts lie in ``hashes``; each has a tree of its own.
+    """
+    starts = np.zeros(1, np.int64) if starts is None else starts
+    ends = np.array([len(hashes)]) if ends is None else ends
+    stretches = np.maximum(ends - starts - width + 1, 0)
+    if not stretches.sum():
+        return np.zeros((0, 3), np.int64)
+    text = np.repeat(np.arange(len(starts)), stretches)
+    at = np.arange(len(text)) + np.repeat(starts - np.cumsum(stretches) + stretches, stretches)
+    least, reach = hashes, 1
+    while reach < width:
+        step = min(reach, width - reach)
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    least = least[at]
+    new = np.concatenate([[True], (least[1:] != least[:-1]) | (text[1:] != text[:-1])])
+    at, text = at[new], text[new]
+    node = at + np.lib.stride_tricks.sliding_window_view(hashes, width)[at].argmin(1)
+
+    found: list[tuple[int, int, int]] = []
+    path: list[tuple[int, int, int]] = []  # the open nodes from the root down: place, hash, left end
+    start = end = -1
+    for c, value, its_start, its_end in zip(*(x.tolist() for x in (node, hashes[node], starts[text], ends[text]))):
+        if its_start != start:
+            found += [(c, left, end) for c, _, left in path]
+            path, start, end = [], its_start, its_end
+        left = path[-1][0] + 1 if path else start
+        while path and path[-1][1] > value:
+            closed, _, left = path.pop()
+            found.append((closed, left, c))
+        path.append((c, value, left))
+    found += [(c, left, end) for c, _, left in path]
+    windows = np.array(found, np.int64)
+    return windows[hashes[windows[:, 0]] != _NONE]
 
 
 def _index(documents: DataFrame, shingle_words: int, width: int) -> DataFrame:
@@ -123,34 +178,34 @@ def _index(documents: DataFrame, shingle_words: int, width: int) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[tuple] = []
-            texts = word_hashes(batch.column("text").cast(pa.string()))
-            for doc_id, words in zip(batch.column("doc_id").to_pylist(), texts):
-                places = shingles(words, shingle_words)
-                if len(words) < shingle_words or len(places) < width:
-                    continue
-                first = np.zeros(len(places), bool)  # a repeated shingle counts where it stands first
-                first[np.unique(places, return_index=True)[1]] = True
-                for number, salt in enumerate(salts):
-                    hashes = np.where(first, mix(places ^ salt), _NONE)
-                    windows = compact_windows(hashes, width)
-                    at = [w[0] for w in windows]
-                    keys = (hashes[at] & ~np.uint64(HASHES - 1) | np.uint64(number)).view(np.int64)
-                    rows += [(key, doc_id, *window) for key, window in zip(keys.tolist(), windows)]
-                if len(rows) >= 200_000:
-                    yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
-                    rows = []
-            if rows:
-                yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
+            texts = _Texts(batch.column("text"), shingle_words, width)
+            if not len(texts.row):
+                continue
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[texts.row]
+            ends = texts.end - shingle_words + 1
+            own = mix(texts.places ^ mix(texts.text.astype(np.uint64)))
+            first = np.zeros(len(own), bool)  # a repeated shingle counts where it stands first
+            first[np.unique(own, return_index=True)[1]] = True
+            for number, salt in enumerate(salts):
+                hashes = np.where(first, mix(texts.places ^ salt), _NONE)
+                windows = compact_windows(hashes, width, texts.start, ends)
+                text = texts.text[windows[:, 0]]
+                key = hashes[windows[:, 0]] & ~np.uint64(HASHES - 1) | np.uint64(number)
+                within = (windows - texts.start[text, None]).astype(np.int32)
+                yield pa.record_batch([key.view(np.int64), ids[text], *within.T], schema=schema)
 
     return documents.mapInArrow(index, "key long, doc_id long, at int, left int, right int")
 
 
-def _candidates(windows: DataFrame, width: int) -> DataFrame:
+def _shared_windows(windows: DataFrame) -> DataFrame:
+    """The windows whose key several documents have, with the first of these, ``a``."""
+    first = windows.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
+    return windows.join(first.select("key", "a"), "key")
+
+
+def _candidates(shared: DataFrame, width: int) -> DataFrame:
     """(a, b, shifts): pairs of a document and the first one with the same keys, and
     how far their shared windows are apart."""
-    first = windows.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    shared = saved(windows.join(first.select("key", "a"), "key"), "passage-windows")
     of_first = shared.where("doc_id = a").select(
         "key", F.col("at").alias("a_at"), F.col("left").alias("a_left"), F.col("right").alias("a_right"))
     shift = F.col("a_at") - F.col("at")
@@ -194,6 +249,79 @@ def common_stretches(a: np.ndarray, b: np.ndarray, shifts: list[int], width: int
     return [tuple(f[:4]) for f in found if f[1] - f[0] >= width]
 
 
+def connecting_passages(around: list[np.ndarray], width: int, percent: int) -> list[tuple[int, int, list[int]]]:
+    """(i, j, shifts): pairs, by position, whose shingles share a passage, enough to connect
+    all that such pairs connect. Texts that are already connected are not compared again."""
+    sizes = np.array([len(x) for x in around])
+    owner, places = np.repeat(np.arange(len(around)), sizes), np.concatenate(around)
+    unseen, links = np.ones(len(around), bool), []
+    for first in range(len(around)):
+        waiting = [first] if unseen[first] else []
+        unseen[first] = False
+        while waiting:
+            i = waiting.pop()
+            left = unseen[owner]
+            owner, places = owner[left], places[left]
+            common = np.bincount(owner[np.isin(places, around[i])], minlength=len(around))
+            for j in np.flatnonzero(common * 100 >= width * percent).tolist():
+                _, at_i, at_j = np.intersect1d(around[i], around[j], return_indices=True)
+                shifts = np.unique(at_i - at_j).tolist()
+                if common_stretches(around[i], around[j], shifts, width, percent):
+                    unseen[j] = False
+                    links.append((i, j, shifts))
+                    waiting.append(j)
+    return links
+
+
+def _unconnected(shared: DataFrame, components: DataFrame, documents: DataFrame, shingle_words: int, width: int,
+                 percent: int) -> DataFrame:
+    """(a, b, shifts): pairs that share a passage around a key whose documents are not
+    yet all in one component."""
+    around_schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("from", pa.int32()), ("around", pa.binary())])
+    pair_schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("shifts", pa.list_(pa.int32()))])
+
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = word_hashes(batch.column("text").cast(pa.string()))
+            for doc_id, words, windows in zip(batch.column("doc_id").to_pylist(), texts, batch.column("windows")):
+                places, rows = shingles(words, shingle_words), []
+                for key, at, left, right in zip(*(x.to_pylist() for x in windows.values.flatten())):
+                    begin = max(left, at - width + 1)
+                    rows.append((key, doc_id, begin, places[begin:min(right, at + width)].tobytes()))
+                yield pa.record_batch(list(map(list, zip(*rows))), schema=around_schema)
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by("doc_id")
+        ids, begin = block.column("doc_id").to_pylist(), block.column("from").to_pylist()
+        around = [np.frombuffer(x, np.uint64) for x in block.column("around").to_pylist()]
+        links = [(i, j, shifts) if ids[i] < ids[j] else (j, i, [-x for x in shifts])
+                 for i, j, shifts in connecting_passages(around, width, percent) if ids[i] != ids[j]]
+        return pa.table([[ids[i] for i, _, _ in links], [ids[j] for _, j, _ in links],
+                         [[x + begin[i] - begin[j] for x in shifts] for i, j, shifts in links]], schema=pair_schema)
+
+    placed = shared.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    component = F.coalesce("component", "doc_id")
+    parted = (placed.groupBy("key").agg(F.min(component).alias("least"), F.max(component).alias("most"))
+              .where("least < most").select("key"))
+    windows = saved(shared.join(parted, "key").groupBy("doc_id").agg(
+        F.collect_list(F.struct("key", "at", "left", "right")).alias("windows")), "unconnected-windows")
+    # Equal surroundings are an exact passage, whose documents are connected already: one of them is enough.
+    around = saved(documents.join(windows, "doc_id").select("doc_id", "text", "windows")
+                   .mapInArrow(surroundings, "key long, doc_id long, from int, around binary")
+                   .groupBy("key", "around").agg(F.min(F.struct("doc_id", "from")).alias("first"))
+                   .select("key", "around", "first.*"), "passage-surroundings")
+    n = F.col("n")
+    blocks = around.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
+        "key", F.ceil(F.least(n / BLOCK_WINDOWS, F.sqrt(n / 8))).cast("int").alias("blocks"))
+    block, other = F.pmod(F.xxhash64("around"), F.col("blocks")).cast("int"), F.col("other")
+    pairs = (around.join(blocks, "key")
+             .select("*", block.alias("block"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+             .where("blocks = 1 OR other != block")
+             .select("key", "doc_id", "from", "around", F.least("block", other).alias("low"), F.greatest("block", other).alias("high"))
+             .groupBy("key", "low", "high").applyInArrow(compare, "a long, b long, shifts array<int>"))
+    return pairs.groupBy("a", "b").agg(F.array_distinct(F.flatten(F.collect_set("shifts"))).alias("shifts"))
+
+
 def _verify(pairs: DataFrame, documents: DataFrame, shingle_words: int, width: int, percent: int) -> DataFrame:
     """(a, b, doc_id, start, end): the words of both documents that they share."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()),
@@ -218,6 +346,16 @@ def _verify(pairs: DataFrame, documents: DataFrame, shingle_words: int, width: i
             .mapInArrow(verify, "a long, b long, doc_id long, start int, end int"))
 
 
+def _join_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, component) after further links between the documents of components."""
+    for side in ("a", "b"):
+        of_side = components.select(F.col("id").alias(side), F.col("component").alias("of"))
+        links = links.join(of_side, side, "left").withColumn(side, F.coalesce("of", side)).drop("of")
+    joined = connected_components(links).select(F.col("id").alias("old"), F.col("component").alias("new"))
+    both = components.join(joined.withColumnRenamed("old", "component"), "component", "full")
+    return both.select(F.coalesce("id", "component").alias("id"), F.coalesce("new", "component").alias("component")).distinct()
+
+
 def shared_passages(documents: DataFrame, least_words: int = 50, shingle_words: int = 5,
                     percent: int = 80) -> DataFrame:
     """(doc_id, component_id, n_links, passages) for every document.
@@ -236,11 +374,15 @@ def shared_passages(documents: DataFrame, least_words: int = 50, shingle_words:
     ids = documents.select("doc_id").distinct()
     documents = documents.where("text IS NOT NULL")
     exact = saved(_exact(documents, shingle_words, width), "exact-passages")
-    windows = saved(_index(documents, shingle_words, width), "passage-index")
-    pairs = saved(_candidates(windows, width), "passage-pairs")
+    shared = saved(_shared_windows(saved(_index(documents, shingle_words, width), "passage-index")), "passage-windows")
+    pairs = saved(_candidates(shared, width), "passage-pairs")
     near = saved(_verify(pairs, documents, shingle_words, width, percent), "passages")
-    found = exact.unionByName(near.withColumn("others", F.lit(1).cast("long")))
-    joined = connected_components(found.select("a", "b").distinct())
+    links = exact.select("a", "b").unionByName(near.select("a", "b")).distinct()
+    joined = saved(connected_components(links), "passage-components")
+    more_pairs = saved(_unconnected(shared, joined, documents, shingle_words, width, percent), "more-passage-pairs")
+    more = saved(_verify(more_pairs, documents, shingle_words, width, percent), "more-passages")
+    found = exact.unionByName(near.unionByName(more).withColumn("others", F.lit(1).cast("long")))
+    joined = _join_components(joined, more.select("a", "b").distinct())
     merged = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))),
         F.array().cast("array<struct<start:int,end:int>>"),
