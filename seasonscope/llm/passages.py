@@ -32,12 +32,13 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .shingles import mix, shingles, word_hashes
-from .storage import saved
+from .storage import bound_batches, saved
 
 HASHES = 4
 ENOUGH_HASHES = 2
 #: Up to this many surroundings of one key are compared in a task; in very large groups, more.
 BLOCK_WINDOWS = 256
+TASK_WINDOWS = 8192
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -249,27 +250,49 @@ def common_stretches(a: np.ndarray, b: np.ndarray, shifts: list[int], width: int
     return [tuple(f[:4]) for f in found if f[1] - f[0] >= width]
 
 
-def connecting_passages(around: list[np.ndarray], width: int, percent: int) -> list[tuple[int, int, list[int]]]:
-    """(i, j, shifts): pairs, by position, whose shingles share a passage, enough to connect
-    all that such pairs connect. Texts that are already connected are not compared again."""
+def connecting_passages(around: list[np.ndarray], group: np.ndarray, component: np.ndarray, width: int,
+                        percent: int) -> list[tuple[int, int, list[int]]]:
+    """(i, j, shifts): pairs, by position, of one group whose shingles share a passage,
+    enough to connect all components that such pairs connect. Texts that are already
+    connected are not compared: one side of a pair is outside its group's largest component."""
     sizes = np.array([len(x) for x in around])
-    owner, places = np.repeat(np.arange(len(around)), sizes), np.concatenate(around)
-    unseen, links = np.ones(len(around), bool), []
-    for first in range(len(around)):
-        waiting = [first] if unseen[first] else []
-        unseen[first] = False
-        while waiting:
-            i = waiting.pop()
-            left = unseen[owner]
-            owner, places = owner[left], places[left]
-            common = np.bincount(owner[np.isin(places, around[i])], minlength=len(around))
-            for j in np.flatnonzero(common * 100 >= width * percent).tolist():
-                _, at_i, at_j = np.intersect1d(around[i], around[j], return_indices=True)
-                shifts = np.unique(at_i - at_j).tolist()
-                if common_stretches(around[i], around[j], shifts, width, percent):
-                    unseen[j] = False
-                    links.append((i, j, shifts))
-                    waiting.append(j)
+    owner = np.repeat(np.arange(len(around)), sizes)
+    of_group = mix(np.concatenate(around) ^ np.repeat(mix(group.astype(np.uint64)), sizes))
+    _, shingle, count = np.unique(of_group, return_inverse=True, return_counts=True)
+    shared = count[shingle] > 1
+    enough = np.bincount(owner[shared], minlength=len(around)) * 100 >= width * percent
+    shared &= enough[owner]
+    owner, shingle = owner[shared], shingle[shared]
+    of_owner = np.searchsorted(owner, np.arange(len(around) + 1))
+    having = owner[np.argsort(shingle, kind="stable")]  # the owners of each shingle, one shingle after the other
+    ends = np.cumsum(np.bincount(shingle, minlength=len(count)))
+    _, kind, members = np.unique(np.stack([group, component]), axis=1, return_inverse=True, return_counts=True)
+    kind = kind.ravel()
+    order = np.lexsort((kind, members[kind], group))  # the last of each group is of its largest component
+    last = order[np.append(group[order][1:] != group[order][:-1], True)]
+    outside = enough & ~np.isin(kind, kind[last])
+    joined: dict[int, int] = {}
+
+    def of(name: int) -> int:
+        while name in joined:
+            name = joined[name]
+        return name
+
+    links = []
+    for i in np.flatnonzero(outside).tolist():
+        mine = shingle[of_owner[i]:of_owner[i + 1]]
+        lengths = ends[mine] - np.where(mine > 0, ends[mine - 1], 0)
+        others = having[np.arange(lengths.sum()) + np.repeat(ends[mine] - np.cumsum(lengths), lengths)]
+        others, common = np.unique(others[component[others] != component[i]], return_counts=True)
+        for j in others[common * 100 >= width * percent].tolist():
+            one, other = of(int(component[i])), of(int(component[j]))
+            if one == other:
+                continue
+            _, at_i, at_j = np.intersect1d(around[i], around[j], return_indices=True)
+            shifts = np.unique(at_i - at_j).tolist()
+            if common_stretches(around[i], around[j], shifts, width, percent):
+                joined[max(one, other)] = min(one, other)
+                links.append((i, j, shifts))
     return links
 
 
@@ -277,7 +300,8 @@ def _unconnected(shared: DataFrame, components: DataFrame, documents: DataFrame,
                  percent: int) -> DataFrame:
     """(a, b, shifts): pairs that share a passage around a key whose documents are not
     yet all in one component."""
-    around_schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("from", pa.int32()), ("around", pa.binary())])
+    around_schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("component", pa.int64()),
+                               ("from", pa.int32()), ("around", pa.binary())])
     pair_schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("shifts", pa.list_(pa.int32()))])
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,31 +309,34 @@ def _unconnected(shared: DataFrame, components: DataFrame, documents: DataFrame,
             texts = word_hashes(batch.column("text").cast(pa.string()))
             for doc_id, words, windows in zip(batch.column("doc_id").to_pylist(), texts, batch.column("windows")):
                 places, rows = shingles(words, shingle_words), []
-                for key, at, left, right in zip(*(x.to_pylist() for x in windows.values.flatten())):
+                for key, component, at, left, right in zip(*(x.to_pylist() for x in windows.values.flatten())):
                     begin = max(left, at - width + 1)
-                    rows.append((key, doc_id, begin, places[begin:min(right, at + width)].tobytes()))
+                    rows.append((key, doc_id, component, begin, places[begin:min(right, at + width)].tobytes()))
                 yield pa.record_batch(list(map(list, zip(*rows))), schema=around_schema)
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("doc_id")
         ids, begin = block.column("doc_id").to_pylist(), block.column("from").to_pylist()
         around = [np.frombuffer(x, np.uint64) for x in block.column("around").to_pylist()]
+        group, component = (block.column(name).to_numpy() for name in ("group", "component"))
         links = [(i, j, shifts) if ids[i] < ids[j] else (j, i, [-x for x in shifts])
-                 for i, j, shifts in connecting_passages(around, width, percent) if ids[i] != ids[j]]
+                 for i, j, shifts in connecting_passages(around, group, component, width, percent) if ids[i] != ids[j]]
         return pa.table([[ids[i] for i, _, _ in links], [ids[j] for _, j, _ in links],
                          [[x + begin[i] - begin[j] for x in shifts] for i, j, shifts in links]], schema=pair_schema)
 
-    placed = shared.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    component = F.coalesce("component", "doc_id")
-    parted = (placed.groupBy("key").agg(F.min(component).alias("least"), F.max(component).alias("most"))
-              .where("least < most").select("key"))
-    windows = saved(shared.join(parted, "key").groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "at", "left", "right")).alias("windows")), "unconnected-windows")
+    placed = shared.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    parted = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                         F.count("*").alias("n"))
+              .where("least < most AND n > 2").select("key"))  # two documents were compared already
+    windows = saved(placed.join(parted, "key").groupBy("doc_id").agg(
+        F.collect_list(F.struct("key", "component", "at", "left", "right")).alias("windows")), "unconnected-windows")
     # Equal surroundings are an exact passage, whose documents are connected already: one of them is enough.
     around = saved(documents.join(windows, "doc_id").select("doc_id", "text", "windows")
-                   .mapInArrow(surroundings, "key long, doc_id long, from int, around binary")
-                   .groupBy("key", "around").agg(F.min(F.struct("doc_id", "from")).alias("first"))
+                   .mapInArrow(surroundings, "key long, doc_id long, component long, from int, around binary")
+                   .groupBy("key", "around").agg(F.min(F.struct("doc_id", "from", "component")).alias("first"))
                    .select("key", "around", "first.*"), "passage-surroundings")
+    tasks = 1 + around.count() // TASK_WINDOWS  # most groups are small, so a task gets many
     n = F.col("n")
     blocks = around.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
         "key", F.ceil(F.least(n / BLOCK_WINDOWS, F.sqrt(n / 8))).cast("int").alias("blocks"))
@@ -317,8 +344,9 @@ def _unconnected(shared: DataFrame, components: DataFrame, documents: DataFrame,
     pairs = (around.join(blocks, "key")
              .select("*", block.alias("block"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
              .where("blocks = 1 OR other != block")
-             .select("key", "doc_id", "from", "around", F.least("block", other).alias("low"), F.greatest("block", other).alias("high"))
-             .groupBy("key", "low", "high").applyInArrow(compare, "a long, b long, shifts array<int>"))
+             .withColumn("group", F.xxhash64("key", F.least("block", other), F.greatest("block", other)))
+             .select("group", "doc_id", "component", "from", "around", F.pmod("group", F.lit(tasks)).alias("task"))
+             .repartition(tasks, "task").groupBy("task").applyInArrow(compare, "a long, b long, shifts array<int>"))
     return pairs.groupBy("a", "b").agg(F.array_distinct(F.flatten(F.collect_set("shifts"))).alias("shifts"))
 
 
@@ -369,6 +397,7 @@ def shared_passages(documents: DataFrame, least_words: int = 50, shingle_words:
     shorter texts share nothing: they are their own component, without passages. Rows
     without doc_id are left out, and rows that repeat one count as one document.
     """
+    bound_batches(documents.sparkSession)
     width = least_words - shingle_words + 1
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     ids = documents.select("doc_id").distinct()
