@@ -110,3 +110,27 @@ def career_best_season(players: DataFrame, spec: PanelSpec = TYPED) -> DataFrame
     return (players.where(F.col("ztot").isNotNull())
             .withColumn("_r", F.row_number().over(w)).where("_r = 1")
             .select(*spec.entity, spec.period, spec.age, "exp", "ztot", "ntot"))
+
+
+def career_survival(players: DataFrame, spec: PanelSpec = TYPED) -> DataFrame:
+    """Per league and career year: careers that lasted so long, careers that ended
+    there, and the share of careers that last beyond it.
+
+    A player seen in the league's latest year may go on, so that career counts for the
+    years it has shown but never as ended (the Kaplan-Meier estimate).  Players of the
+    league's first season are left out, since their earlier years are unknown.
+    """
+    league, year = spec.group[0], F.col(spec.period)
+    latest = players.groupBy(league).agg(F.max(year).alias("_latest"))
+    spans = exclude_first_cohort(players, spec).groupBy(*spec.entity).agg(
+        (F.max(year) - F.min(year) + 1).alias("career_year"), F.max(year).alias("_last"))
+    lengths = lookup_join(spans, latest, [league]).groupBy(league, "career_year").agg(
+        F.count(F.lit(1)).alias("_careers"), F.count_if(F.col("_last") < F.col("_latest")).alias("ended"))
+    # One row per league and year from here on: as many as the longest career has years.
+    every_year = lengths.groupBy(league).agg(F.max("career_year").alias("_longest")).select(
+        league, F.explode(F.sequence(F.lit(1), F.col("_longest"))).alias("career_year"))
+    by_year = Window.partitionBy(league).orderBy("career_year")
+    at_risk = F.sum(F.coalesce("_careers", F.lit(0))).over(by_year.rowsBetween(0, Window.unboundedFollowing))
+    return (every_year.join(lengths, [league, "career_year"], "left")
+            .select(league, "career_year", at_risk.alias("at_risk"), F.coalesce("ended", F.lit(0)).alias("ended"))
+            .withColumn("survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(by_year)))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..spec import TOTAL_TEAM, TYPED, PanelSpec
+from .lookup import lookup_join
 
 
 def traded_player_reconciliation(records: DataFrame) -> DataFrame:
@@ -96,3 +97,29 @@ def distinct_players(stats: DataFrame, spec: PanelSpec = TYPED, lg_config_k: int
     which are small, mergeable and exact for small counts."""
     sketch = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("name"), lg_config_k))
     return stats.groupBy(*spec.group).agg(sketch.cast("long").alias("players"))
+
+
+#: How far sums of per-game values with one decimal can lie from the true sum by rounding alone.
+POINTS_ROUNDING, REBOUNDS_ROUNDING = 0.35, 0.15
+
+
+def audit_box_scores(records: DataFrame, leagues: DataFrame) -> DataFrame:
+    """File records whose numbers cannot be true, with the rules they break:
+
+    ``made`` more shots made than tried; ``points`` and ``rebounds`` differ from the sum of
+    their parts; ``games`` more starts than games, or more games than the league plays;
+    ``season`` the league is unknown or did not play that year.  Unknown values break no rule.
+    """
+    c = F.col
+    rules = {
+        "made": (c("fg") > c("fga")) | (c("3p") > c("3pa")) | (c("2p") > c("2pa")) | (c("ft") > c("fta")),
+        "points": F.abs(c("pts") - (2 * c("2p") + 3 * c("3p") + c("ft"))) > POINTS_ROUNDING,
+        "rebounds": F.abs(c("trb") - (c("orb") + c("drb"))) > REBOUNDS_ROUNDING,
+        "games": (c("gs") > c("gp")) | (c("gp") > c("season_games")),
+        "season": c("first_season").isNull() | ~c("year").between(c("first_season"), c("last_season")),
+    }
+    broken = F.filter(F.array(*[F.when(rule, F.lit(name)) for name, rule in rules.items()]), lambda x: x.isNotNull())
+    known = leagues.select(c("league_code").alias("league"), "first_season", "last_season", "season_games")
+    return (lookup_join(records, known, ["league"], "left")
+            .select("file_name", "line_no", "league", "year", "name", "team", broken.alias("broken"))
+            .where(F.size("broken") > 0))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import careers, cleaning, curves, features, forecast, identity, scoring, similarity
+from ..operators import careers, cleaning, curves, features, forecast, identity, quality, scoring, similarity
 from ..session import saved, work_dir
 from ..sources import season_files as sf
 from ..sources import releases, sinks, tables
@@ -87,6 +87,11 @@ def person_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.person_registry(parse_season_lines(spark, data_dir), tables.season_stats(spark, data_dir))
 
 
+def audit_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season-file lines whose numbers cannot be true, with the rules they break."""
+    return quality.audit_box_scores(parse_season_lines(spark, data_dir), tables.leagues(spark, data_dir))
+
+
 # ---------------------------------------------------------------- the jobs
 
 @dataclass(frozen=True)
@@ -189,6 +194,12 @@ def build_age_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(ws.table("age"))
 
 
+def build_career_projection(spark: SparkSession, data_dir: str, years: int = 5) -> DataFrame:
+    """The total score of every active player in each of the next ``years`` years."""
+    players, _ = _players(spark, data_dir)
+    return curves.project_totals(players, saved(age_table(players), "age-table"), years, FILES)
+
+
 def build_experience_table(spark: SparkSession, data_dir: str) -> DataFrame:
     players, ws = _players(spark, data_dir)
     sinks.save_table(experience_table(players), ws.table("experience"))

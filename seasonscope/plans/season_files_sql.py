@@ -178,3 +178,24 @@ UNION ALL SELECT 'experience', count(DISTINCT exp) FROM players
 UNION ALL SELECT 'ml', count(*) FROM lagged
 UNION ALL SELECT 'similar', count(*) FROM career_pairs
 UNION ALL SELECT 'regression_total', count(*) FROM lagged WHERE year = (SELECT h FROM horizon)"""
+
+BUILD_CAREER_PROJECTION = "WITH" + _DELTAS + ", ages AS (" + _tf._curve("deltas", "age", "age") + """),
+ahead AS (
+  SELECT league, name, p.year + j AS year, p.age + j AS age, p.age AS now, ztot, j
+  FROM players p, range(1, 6) AS r(j) WHERE p.year = (SELECT max(year) FROM players))
+SELECT league, name, year, age, (
+  SELECT CASE WHEN count(deltaz_mean) = j THEN ztot + sum(deltaz_mean) END
+  FROM ages WHERE ages.age > now AND ages.age <= now + j) AS prediction
+FROM ahead"""
+
+AUDIT_BOX_SCORES = "WITH" + LINES_CTE + """,
+audited AS (
+  SELECT file_name, line_no, league, year, name, team, list_filter([
+    CASE WHEN fg > fga OR "3p" > "3pa" OR "2p" > "2pa" OR ft > fta THEN 'made' END,
+    CASE WHEN abs(pts - (2 * "2p" + 3 * "3p" + ft)) > 0.35 THEN 'points' END,
+    CASE WHEN abs(trb - (orb + drb)) > 0.15 THEN 'rebounds' END,
+    CASE WHEN gs > gp OR gp > season_games THEN 'games' END,
+    CASE WHEN league_code IS NULL OR year < first_season OR year > last_season THEN 'season' END
+  ], lambda x: x IS NOT NULL) AS broken
+  FROM records LEFT JOIN leagues ON league = league_code)
+SELECT * FROM audited WHERE len(broken) > 0"""

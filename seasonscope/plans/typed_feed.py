@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import (analogues, careers, cleaning, corrections, curves, features, forecast, profile, quality, ranks,
-                         scoring, similarity)
+                         scoring, similarity, teams)
 from ..sources import tables
 from ..session import saved
 from ..spec import TYPED
@@ -123,6 +123,16 @@ def exclude_first_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.exclude_first_cohort(players(spark, data_dir), TYPED)
 
 
+def career_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many careers last beyond each year, per league."""
+    return careers.career_survival(saved(players(spark, data_dir).select("league", "name", "year"), "seasons"), TYPED)
+
+
+def build_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team season scored against the other teams of its league season."""
+    return teams.team_scores(upsert_late_corrections(spark, data_dir))
+
+
 def career_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.career_history(players(spark, data_dir), TYPED)
 

@@ -452,3 +452,27 @@ REGRESSION_ERROR = "WITH" + LAG_CTE + """
 SELECT target, count(label) FILTER (WHERE lag IS NOT NULL) AS n,
   sqrt(avg((lag - label) * (lag - label))) AS rmse
 FROM long_targets WHERE year < (SELECT max(year) FROM lagged) GROUP BY target"""
+
+CAREER_SURVIVAL = "WITH" + COHORT_CTE + """,
+latest AS (SELECT league, max(year) AS latest FROM players GROUP BY league),
+spans AS (SELECT league, name, max(year) - min(year) + 1 AS length, max(year) AS last FROM remaining GROUP BY league, name),
+years AS (SELECT league, unnest(range(1, max(length) + 1)) AS career_year FROM spans GROUP BY league),
+counted AS (
+  SELECT y.league, y.career_year, count(*) FILTER (WHERE length >= career_year) AS at_risk,
+         count(*) FILTER (WHERE length = career_year AND last < latest) AS ended
+  FROM years y JOIN spans s ON s.league = y.league JOIN latest l ON l.league = y.league
+  GROUP BY y.league, y.career_year)
+SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY league ORDER BY career_year) AS survival FROM counted"""
+
+_TEAM_TOTALS = ["fg", "fga", "fg3", "ft", "fta", "trb", "ast", "stl", "blk", "tov", "pts"]
+BUILD_TEAM_SCORES = f"""
+WITH current_records AS ({UPSERT_LATE_CORRECTIONS}),
+totals AS (
+  SELECT league, year, team, count(*) AS players,
+    {", ".join(f"sum(coalesce(gp * {m}, 0.0)) AS {m}" for m in _TEAM_TOTALS)}
+  FROM current_records WHERE team <> 'TOT' GROUP BY league, year, team),
+teams AS (
+  SELECT *, CASE WHEN fga = 0 THEN 0 ELSE fg / fga END AS fgp, CASE WHEN fta = 0 THEN 0 ELSE ft / fta END AS ftp
+  FROM totals)""" + score_ctes("teams") + f"""
+SELECT league, year, team, players, fg, fga, fgp, fg3, ft, fta, ftp, trb, ast, stl, blk, tov, pts,
+  {", ".join(f"z{c}" for c in _ALLZ)}, ztot FROM scored"""

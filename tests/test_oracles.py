@@ -17,12 +17,14 @@ TYPED_JOBS = [
     "similar_to_player", "best_season_per_league_year", "most_improved_per_league_year",
     "traded_player_reconciliation", "suspected_namesakes", "season_column_coverage", "constant_categories",
     "season_leaders", "player_percentile_ranks", "correction_impact", "forecast_by_similar_careers", "forecast_split", "fit_linear_per_target", "sum_forecasts", "regression_error",
+    "career_survival", "build_team_scores",
 ]
 FILE_JOBS = [
     "stage_season_files", "read_staged_years", "parse_season_lines", "quarantine_malformed_lines",
     "clean_season_panel", "build_players", "validate_season_files", "missing_season_files",
     "duplicate_season_files", "build_age_table", "build_experience_table", "build_ml_table", "build_similar",
     "forecast_rmse_report", "publish_all_tables", "person_registry",
+    "build_career_projection", "audit_box_scores",
 ]
 CASES = ([(n, getattr(typed_feed, n), getattr(typed_feed_sql, n.upper())) for n in TYPED_JOBS]
          + [(n, getattr(season_files, n), getattr(season_files_sql, n.upper())) for n in FILE_JOBS])
