@@ -1,8 +1,9 @@
 """Passages that several documents share, exactly or nearly.
 
-Exact passages are found whatever else the documents have in common: every stretch
-of the least length has a hash, and documents with the same hash share the stretch.
-Only stretches whose smallest shingles also occur in another document are hashed.
+Documents with the same text are searched as one. Exact passages are found whatever
+else the documents have in common: every stretch of the least length has a hash, and
+documents with the same hash share the stretch. Only stretches whose smallest shingles
+also occur in another text are hashed.
 
 Passages with a few changed words are found by compact windows.
 A text is a sequence of word shingles. Under one hash function, all stretches of a
@@ -27,32 +28,78 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .shingles import mix, shingles, word_hashes
+from .shingles import mix, shingles
 from .storage import bound_batches, saved
 
 HASHES = 4
 ENOUGH_HASHES = 2
 #: Up to this many surroundings of one key are compared in a task; in very large groups, more.
-BLOCK_WINDOWS = 256
+BLOCK_WINDOWS = 1024
 TASK_WINDOWS = 8192
 _NONE = np.uint64(2**64 - 1)
+_HASHED_BYTES = 2_000_000
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+_IN_WORD = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_SALTS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 
 
-def stretch_keys(places: np.ndarray, width: int) -> np.ndarray:
-    """A key for every stretch of ``width`` places, made of its smallest hashes under
-    two hash functions. Equal stretches have equal keys, and neighbours mostly share one."""
-    keys = np.zeros(len(places) - width + 1, np.uint64)
-    for salt in mix(np.arange(1, 3, dtype=np.uint64)):
-        least, reach = mix(places ^ salt), 1
-        while reach < width:
-            step = min(reach, width - reach)
-            least, reach = np.minimum(least[:-step], least[step:]), reach + step
-        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + least)
-    return keys
+def word_codes(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Hashes of the words of each text, in order: A-Z in lower case, words parted by
+    ASCII white space. NULL, empty and blank texts have none.
+
+    The hash of a word is a polynomial of its bytes. All words of some texts are hashed
+    at once, as differences of one running sum.
+    """
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(texts):  # a bounded number of bytes at a time
+        last = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + _HASHED_BYTES)))
+        # A space after every text keeps its last word apart from the next text.
+        part = pc.binary_join_element_wise(pc.ascii_lower(pc.fill_null(texts.slice(first, last - first), "")), "", " ")
+        ends = np.cumsum(pc.binary_length(part).to_numpy(zero_copy_only=False).astype(np.int64))
+        data = np.frombuffer(part.buffers()[2], np.uint8, count=int(ends[-1]))
+        power = np.full(len(data) + 1, _FACTOR)
+        power[0] = 1
+        power = np.cumprod(power)
+        total = np.append(np.uint64(0), np.cumsum(_BYTE_CODES[data] * power[:-1]))
+        edge = np.diff(_IN_WORD[data].astype(np.int8), prepend=np.int8(0))
+        start, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+        # Dividing by the power of its start makes a word's hash the same wherever it stands.
+        whole = np.uint64(pow(int(_FACTOR), -len(data), 2**64))
+        codes = mix((total[end] - total[start]) * power[len(data) - start] * whole)
+        yield from np.split(codes, np.searchsorted(start, ends[:-1]))
+        first = last
+
+
+def least_of_stretches(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The smallest hash of every stretch of ``width`` places."""
+    least, reach = hashes, 1
+    while reach < width:
+        step = min(reach, width - reach)
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    return least
+
+
+def first_places(hashes: np.ndarray) -> np.ndarray:
+    """Whether every hash stands there for the first time. Sorts hashes and places as one
+    number, so the lowest bits of a hash do not count."""
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    placed = np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64))
+    new = np.append(True, (placed[1:] ^ placed[:-1]) > low)[:len(hashes)]
+    first = np.zeros(len(hashes), bool)
+    first[placed[new] & low] = True
+    return first
+
+
+def window_keys(least: np.ndarray, number: int) -> np.ndarray:
+    """The keys of smallest hashes under the hash function with this number."""
+    return least & ~np.uint64(HASHES - 1) | np.uint64(number)
 
 
 def stretch_hashes(places: np.ndarray, width: int, shingle_words: int) -> np.ndarray:
@@ -74,7 +121,7 @@ class _Texts:
 
     def __init__(self, texts: pa.Array, shingle_words: int, width: int):
         least_words = width + shingle_words - 1
-        found = [(row, words) for row, words in enumerate(word_hashes(texts.cast(pa.string())))
+        found = [(row, words) for row, words in enumerate(word_codes(texts.cast(pa.string())))
                  if len(words) >= least_words]
         self.row = np.array([row for row, _ in found], np.int64)
         sizes = np.array([len(words) for _, words in found], np.int64)
@@ -87,45 +134,57 @@ class _Texts:
         self.starts = np.flatnonzero(at + least_words <= self.end[self.text])
 
 
-def _exact(documents: DataFrame, shingle_words: int, width: int) -> DataFrame:
-    """(a, b, doc_id, start, end, others): the words of document b that other documents
-    repeat exactly, the first of these documents, and how many others have the same stretch."""
-    key_schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64())])
-    stretch_schema = pa.schema([("stretch", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32())])
-    least_words = width + shingle_words - 1
+def _copies(documents: DataFrame) -> DataFrame:
+    """(doc_id, first, copies): for every document the first one with the same text, and
+    how many have it. A doc_id with several texts stands alone."""
+    one, two = F.xxhash64("text"), F.xxhash64(F.lit("again"), "text")
+    several = (F.col("one") != F.col("one_most")) | (F.col("two") != F.col("two_most"))
+    own = saved(documents.groupBy("doc_id").agg(
+        F.min(one).alias("one"), F.max(one).alias("one_most"), F.min(two).alias("two"), F.max(two).alias("two_most"))
+        .select("doc_id", F.when(several, F.xxhash64("doc_id")).otherwise(F.col("one")).alias("one"),
+                F.when(several, F.col("doc_id")).otherwise(F.col("two")).alias("two")), "text-hashes")
+    firsts = own.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    return own.join(firsts, ["one", "two"]).select("doc_id", "first", "copies")
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = _Texts(batch.column("text"), shingle_words, width)
-            if not len(texts.row):
-                continue
-            key, text = stretch_keys(texts.places, width)[texts.starts], texts.text[texts.starts]
-            new = np.concatenate([[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])])
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[texts.row]
-            yield pa.record_batch([key[new].view(np.int64), ids[text[new]]], schema=key_schema)
+
+def _exact(shared: DataFrame, documents: DataFrame, shingle_words: int, width: int) -> DataFrame:
+    """(a, b, doc_id, start, end, others): the words of document b that different texts
+    repeat exactly, the first of their documents, and how many others have the same stretch.
+
+    Equal stretches have the same smallest shingle under every hash function, so only
+    stretches are hashed whose keys are all among those that several texts have.
+    """
+    schema = pa.schema([("stretch", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()),
+                        ("copies", pa.int64())])
+    least_words = width + shingle_words - 1
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = _Texts(batch.column("text"), shingle_words, width)
-            if not len(texts.row):
+            keys = np.unique(batch.column("keys").flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+            at = texts.starts
+            for number, salt in enumerate(_SALTS):
+                if not len(at):
+                    break
+                least = least_of_stretches(mix(texts.places ^ salt), width)[at]
+                new = np.append(True, least[1:] != least[:-1])  # neighbours mostly share a key
+                at = at[np.isin(window_keys(least[new], number), keys)[np.cumsum(new) - 1]]
+            if not len(at):
                 continue
-            shared = batch.column("keys").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            at = texts.starts[np.isin(stretch_keys(texts.places, width)[texts.starts], shared)]
             found = stretch_hashes(texts.places, width, shingle_words)[at].view(np.int64)
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[texts.row]
             text = texts.text[at]
-            yield pa.record_batch([found, ids[text], (at - texts.start[text]).astype(np.int32)], schema=stretch_schema)
-
-    keyed = saved(documents.mapInArrow(keys, "key long, doc_id long"), "stretch-keys")
-    repeated = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    of_document = saved(keyed.join(repeated.select("key"), "key").groupBy("doc_id")
-                        .agg(F.collect_set("key").alias("keys")), "shared-stretch-keys")
-    found = saved(documents.join(of_document, "doc_id").select("doc_id", "text", "keys")
-                  .mapInArrow(stretches, "stretch long, doc_id long, at int"), "stretches")
-    shared = (found.select("stretch", "doc_id").distinct().groupBy("stretch")
-              .agg(F.min("doc_id").alias("a"), (F.count("*") - 1).alias("others")).where("others > 0"))
+            ids, copies = (batch.column(x).to_numpy(zero_copy_only=False)[texts.row][text] for x in ("doc_id", "copies"))
+            yield pa.record_batch([found, ids, (at - texts.start[text]).astype(np.int32), copies], schema=schema)
+
+    of_document = (shared.groupBy("doc_id").agg(F.collect_set("key").alias("keys"), F.max("copies").alias("copies"))
+                   .where(F.size(F.array_distinct(F.transform("keys", lambda k: F.pmod(k, F.lit(HASHES))))) == HASHES))
+    found = saved(documents.join(of_document, "doc_id").select("doc_id", "text", "keys", "copies")
+                  .mapInArrow(stretches, "stretch long, doc_id long, at int, copies long"), "stretches")
+    repeated = (found.select("stretch", "doc_id", "copies").distinct().groupBy("stretch")
+                .agg(F.min("doc_id").alias("a"), F.count("*").alias("texts"), (F.sum("copies") - 1).alias("others"))
+                .where("texts > 1").drop("texts"))
     in_order = F.dense_rank().over(Window.partitionBy("doc_id", "a").orderBy("at"))
-    return (found.join(shared, "stretch").withColumn("run", F.col("at") - in_order)
+    return (found.join(repeated, "stretch").withColumn("run", F.col("at") - in_order)
             .groupBy("a", "doc_id", "run")
             .agg(F.min("at").alias("start"), (F.max("at") + least_words).alias("end"), F.max("others").alias("others"))
             .select("a", F.col("doc_id").alias("b"), "doc_id", "start", "end", "others"))
@@ -146,11 +205,7 @@ def compact_windows(hashes: np.ndarray, width: int, starts: np.ndarray | None =
         return np.zeros((0, 3), np.int64)
     text = np.repeat(np.arange(len(starts)), stretches)
     at = np.arange(len(text)) + np.repeat(starts - np.cumsum(stretches) + stretches, stretches)
-    least, reach = hashes, 1
-    while reach < width:
-        step = min(reach, width - reach)
-        least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    least = least[at]
+    least = least_of_stretches(hashes, width)[at]
     new = np.concatenate([[True], (least[1:] != least[:-1]) | (text[1:] != text[:-1])])
     at, text = at[new], text[new]
     node = at + np.lib.stride_tricks.sliding_window_view(hashes, width)[at].argmin(1)
@@ -173,9 +228,10 @@ def compact_windows(hashes: np.ndarray, width: int, starts: np.ndarray | None =
 
 
 def _index(documents: DataFrame, shingle_words: int, width: int) -> DataFrame:
+    """(key, doc_id, at, left, right): the compact windows of all texts. Keys without a window
+    have an empty one, and a row without key has a text's number of words as ``right``."""
     schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()), ("left", pa.int32()),
                         ("right", pa.int32())])
-    salts = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,23 +240,34 @@ def _index(documents: DataFrame, shingle_words: int, width: int) -> DataFrame:
                 continue
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[texts.row]
             ends = texts.end - shingle_words + 1
-            own = mix(texts.places ^ mix(texts.text.astype(np.uint64)))
-            first = np.zeros(len(own), bool)  # a repeated shingle counts where it stands first
-            first[np.unique(own, return_index=True)[1]] = True
-            for number, salt in enumerate(salts):
-                hashes = np.where(first, mix(texts.places ^ salt), _NONE)
+            first = first_places(mix(texts.places ^ mix(texts.text.astype(np.uint64))))
+            none = np.zeros(len(ids), np.int32)
+            yield pa.record_batch([pa.nulls(len(ids), pa.int64()), ids, none, none,
+                                   (texts.end - texts.start).astype(np.int32)], schema=schema)
+            for number, salt in enumerate(_SALTS):
+                every = mix(texts.places ^ salt)
+                hashes = np.where(first, every, _NONE)
                 windows = compact_windows(hashes, width, texts.start, ends)
                 text = texts.text[windows[:, 0]]
-                key = hashes[windows[:, 0]] & ~np.uint64(HASHES - 1) | np.uint64(number)
+                key = window_keys(hashes[windows[:, 0]], number)
                 within = (windows - texts.start[text, None]).astype(np.int32)
                 yield pa.record_batch([key.view(np.int64), ids[text], *within.T], schema=schema)
+                # Stretches whose smallest shingle stands earlier in the text, too, have a key without a window.
+                least = least_of_stretches(every, width)[texts.starts]
+                again = least != least_of_stretches(hashes, width)[texts.starts]
+                key, text = window_keys(least[again], number), texts.text[texts.starts[again]]
+                new = np.append(True, (key[1:] != key[:-1]) | (text[1:] != text[:-1]))[:len(key)]
+                none = np.zeros(new.sum(), np.int32)
+                yield pa.record_batch([key[new].view(np.int64), ids[text[new]], none, none, none], schema=schema)
 
     return documents.mapInArrow(index, "key long, doc_id long, at int, left int, right int")
 
 
 def _shared_windows(windows: DataFrame) -> DataFrame:
-    """The windows whose key several documents have, with the first of these, ``a``."""
-    first = windows.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
+    """The windows whose key several documents have, with the first that has a window, ``a``."""
+    first = (windows.groupBy("key").agg(F.min(F.when(F.col("right") > F.col("left"), F.col("doc_id"))).alias("a"),
+                                        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+             .where("first < last"))
     return windows.join(first.select("key", "a"), "key")
 
 
@@ -257,14 +324,16 @@ def connecting_passages(around: list[np.ndarray], group: np.ndarray, component:
     connected are not compared: one side of a pair is outside its group's largest component."""
     sizes = np.array([len(x) for x in around])
     owner = np.repeat(np.arange(len(around)), sizes)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     of_group = mix(np.concatenate(around) ^ np.repeat(mix(group.astype(np.uint64)), sizes))
     _, shingle, count = np.unique(of_group, return_inverse=True, return_counts=True)
     shared = count[shingle] > 1
     enough = np.bincount(owner[shared], minlength=len(around)) * 100 >= width * percent
     shared &= enough[owner]
-    owner, shingle = owner[shared], shingle[shared]
+    owner, shingle, place = owner[shared], shingle[shared], place[shared]
     of_owner = np.searchsorted(owner, np.arange(len(around) + 1))
-    having = owner[np.argsort(shingle, kind="stable")]  # the owners of each shingle, one shingle after the other
+    by_shingle = np.argsort(shingle, kind="stable")  # the owners of each shingle, one shingle after the other
+    having, having_at = owner[by_shingle], place[by_shingle]
     ends = np.cumsum(np.bincount(shingle, minlength=len(count)))
     _, kind, members = np.unique(np.stack([group, component]), axis=1, return_inverse=True, return_counts=True)
     kind = kind.ravel()
@@ -282,9 +351,16 @@ def connecting_passages(around: list[np.ndarray], group: np.ndarray, component:
     for i in np.flatnonzero(outside).tolist():
         mine = shingle[of_owner[i]:of_owner[i + 1]]
         lengths = ends[mine] - np.where(mine > 0, ends[mine - 1], 0)
-        others = having[np.arange(lengths.sum()) + np.repeat(ends[mine] - np.cumsum(lengths), lengths)]
-        others, common = np.unique(others[component[others] != component[i]], return_counts=True)
-        for j in others[common * 100 >= width * percent].tolist():
+        found = np.arange(lengths.sum()) + np.repeat(ends[mine] - np.cumsum(lengths), lengths)
+        found = found[component[having[found]] != component[i]]
+        if not len(found):
+            continue
+        found = found[np.argsort(having[found], kind="stable")]
+        others, at = having[found], having_at[found]
+        begin = np.flatnonzero(np.append(True, others[1:] != others[:-1]))
+        common = np.diff(np.append(begin, len(others)))
+        reach = np.maximum.reduceat(at, begin) - np.minimum.reduceat(at, begin) + 1  # a passage lies within it
+        for j in others[begin][(common * 100 >= width * percent) & (reach >= width)].tolist():
             one, other = of(int(component[i])), of(int(component[j]))
             if one == other:
                 continue
@@ -306,7 +382,7 @@ def _unconnected(shared: DataFrame, components: DataFrame, documents: DataFrame,
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = word_hashes(batch.column("text").cast(pa.string()))
+            texts = word_codes(batch.column("text").cast(pa.string()))
             for doc_id, words, windows in zip(batch.column("doc_id").to_pylist(), texts, batch.column("windows")):
                 places, rows = shingles(words, shingle_words), []
                 for key, component, at, left, right in zip(*(x.to_pylist() for x in windows.values.flatten())):
@@ -359,7 +435,7 @@ def _verify(pairs: DataFrame, documents: DataFrame, shingle_words: int, width: i
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
-            sides = (word_hashes(batch.column(name).cast(pa.string())) for name in ("text_a", "text_b"))
+            sides = (word_codes(batch.column(name).cast(pa.string())) for name in ("text_a", "text_b"))
             keys = (batch.column(name).to_pylist() for name in ("a", "b", "shifts"))
             for a, b, shifts, words_a, words_b in zip(*keys, *sides):
                 for start, end, start_a, end_a in common_stretches(
@@ -402,15 +478,26 @@ def shared_passages(documents: DataFrame, least_words: int = 50, shingle_words:
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     ids = documents.select("doc_id").distinct()
     documents = documents.where("text IS NOT NULL")
-    exact = saved(_exact(documents, shingle_words, width), "exact-passages")
-    shared = saved(_shared_windows(saved(_index(documents, shingle_words, width), "passage-index")), "passage-windows")
+    copies = saved(_copies(documents), "text-copies")
+    firsts = copies.where("doc_id = first").select("doc_id", "copies")
+    index = saved(_index(documents, shingle_words, width), "passage-index")
+    repeated = saved(_shared_windows(index.where("key IS NOT NULL")).drop("a").join(firsts, "doc_id"), "repeated-windows")
+    shared = saved(_shared_windows(repeated), "passage-windows")
+    exact = saved(_exact(shared, documents, shingle_words, width), "exact-passages")
+    shared = shared.where("right > left")
     pairs = saved(_candidates(shared, width), "passage-pairs")
     near = saved(_verify(pairs, documents, shingle_words, width, percent), "passages")
-    links = exact.select("a", "b").unionByName(near.select("a", "b")).distinct()
+    lengths = index.where("key IS NULL").select(F.col("doc_id").alias("first"), F.col("right").alias("words")).distinct()
+    copied = copies.where("copies > 1").join(lengths, "first")
+    links = exact.select("a", "b").unionByName(near.select("a", "b")).unionByName(
+        copied.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))).distinct()
     joined = saved(connected_components(links), "passage-components")
     more_pairs = saved(_unconnected(shared, joined, documents, shingle_words, width, percent), "more-passage-pairs")
     more = saved(_verify(more_pairs, documents, shingle_words, width, percent), "more-passages")
-    found = exact.unionByName(near.unionByName(more).withColumn("others", F.lit(1).cast("long")))
+    whole = copied.where("doc_id = first").select(
+        F.col("doc_id").alias("a"), F.col("doc_id").alias("b"), "doc_id", F.lit(0).alias("start"), F.col("words").alias("end"),
+        (F.col("copies") - 1).alias("others"))
+    found = exact.unionByName(whole).unionByName(near.unionByName(more).withColumn("others", F.lit(1).cast("long")))
     joined = _join_components(joined, more.select("a", "b").distinct())
     merged = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))),
@@ -423,6 +510,7 @@ def shared_passages(documents: DataFrame, least_words: int = 50, shingle_words:
     other = F.when(F.col("a") != F.col("b"), F.when(F.col("doc_id") == F.col("a"), F.col("b")).otherwise(F.col("a")))
     linked = found.groupBy("doc_id").agg(
         F.greatest(F.count_distinct(other), F.max("others")).alias("n_links"), merged.alias("passages"))
+    linked = copies.select("doc_id", "first").join(linked.withColumnRenamed("doc_id", "first"), "first")
     return (ids.join(linked, "doc_id", "left").join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("component_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links"),
