@@ -161,7 +161,7 @@ def tuned_forecasts(ml: DataFrame, horizon: int | None = None) -> DataFrame:
     h = horizon if horizon is not None else features.last_period(ml, FILES)
     train = forecast.usable(rows.where(F.col("year") < h))
     models = forecast.tune(train)
-    return forecast.predict(rows.where(F.col("year") == h), models, forecast.feature_means(train))
+    return forecast.predict(rows.where(F.col("year") == h), models)
 
 
 def regression_total(forecasts: DataFrame) -> DataFrame:
@@ -230,7 +230,7 @@ def build_regression_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_rmse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error per target over the horizon rows whose label is known."""
     players, _ = _players(spark, data_dir)
-    return forecast.rmse_by_target(tuned_forecasts(ml_table(players)))
+    return forecast.rmse_by_target(tuned_forecasts(saved(ml_table(players), "lag-table")))
 
 
 PUBLISHED = ("players", "age", "experience", "ml", "similar", "regression_total")

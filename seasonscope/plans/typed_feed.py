@@ -311,7 +311,7 @@ def forecast_split(spark: SparkSession, data_dir: str, target: str = DEFAULT_TAR
 
 def _training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int]:
     """Long lag table of all targets, its usable training rows, and the horizon."""
-    lag = lag_feature_table(spark, data_dir)
+    lag = saved(lag_feature_table(spark, data_dir), "lag-table")
     h = features.last_period(lag, TYPED)
     rows = forecast.target_rows(lag)
     return rows, forecast.usable(rows.where(F.col("year") < h)), h
@@ -367,7 +367,7 @@ def forecast_next_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned per-target forecasts for every horizon row."""
     rows, train, h = _training(spark, data_dir)
     models = forecast.tune(train)
-    scored = forecast.predict(rows.where(F.col("year") == h), models, forecast.feature_means(train))
+    scored = forecast.predict(rows.where(F.col("year") == h), models)
     return scored.select("target", "league", "name", "year", "prediction", "label")
 
 
@@ -380,12 +380,11 @@ def forecast_by_similar_careers(spark: SparkSession, data_dir: str, k_top: int =
 
 def forecast_backtest(spark: SparkSession, data_dir: str, backtest_year: int | None = None) -> DataFrame:
     """Train before an observed season, forecast it, report RMSE per target."""
-    lag = lag_feature_table(spark, data_dir)
-    rows = forecast.target_rows(lag)
-    b = backtest_year if backtest_year is not None else features.last_period(players(spark, data_dir), TYPED)
-    train = forecast.usable(rows.where(F.col("year") < b))
+    rows, observed, h = _training(spark, data_dir)
+    b = backtest_year if backtest_year is not None else h - 1
+    train = observed.where(F.col("year") < b)
     models = forecast.tune(train)
-    tested = forecast.predict(rows.where(F.col("year") == b), models, forecast.feature_means(train))
+    tested = forecast.predict(rows.where(F.col("year") == b), models)
     return forecast.rmse_by_target(tested)
 
 
