@@ -4,7 +4,8 @@ Candidates are visited by descending length. Vectors are rotated so that the fir
 few dimensions carry most of their length: the product over those dimensions plus
 the product of the remaining lengths bounds the whole product (Cauchy-Schwarz).
 Only pairs whose bound reaches the query's k-th best score are computed in full,
-and a search ends when even the full lengths cannot reach it.
+and a search ends when even the full lengths cannot reach it. Blocks of candidates
+are cut by length too, so whole blocks are left out in the same way.
 """
 
 from __future__ import annotations
@@ -63,7 +64,8 @@ def _best(found: list[np.ndarray], k: int) -> np.ndarray:
 
 
 def search_block(queries: pd.DataFrame, candidates: pd.DataFrame, turn: np.ndarray, k: int) -> pd.DataFrame:
-    """The k best candidates of each query, among those given."""
+    """The k best candidates of each query, among those given that score at least its
+    ``needed`` (-inf: any score)."""
     width = max(len(turn), *map(len, queries["x"]), *map(len, candidates["x"]))
     full_turn = np.eye(width)
     full_turn[:len(turn), :len(turn)] = turn
@@ -78,7 +80,7 @@ def search_block(queries: pd.DataFrame, candidates: pd.DataFrame, turn: np.ndarr
     q_rest, c_rest = (np.linalg.norm(x[:, head:], axis=1) for x in (q_turned, c_turned))
     slack = 1e-9 * q_length * c_length.max(initial=0.0) + 1e-6  # rounding of the rotated products
     exact = q_length.max(initial=0.0) * c_length.max(initial=0.0) < _EXACT
-    needed = np.full(len(q), -np.inf)
+    needed = queries["needed"].to_numpy(float, copy=True)
     best = np.empty((3, 0), np.int64)
     for first in range(0, len(c), _STEP):
         live = np.flatnonzero(q_length * c_length[first] + slack >= needed)
@@ -101,31 +103,68 @@ def search_block(queries: pd.DataFrame, candidates: pd.DataFrame, turn: np.ndarr
     return pd.DataFrame({"query_id": q_ids[best[0]], "vec_id": best[1], "score": best[2]})
 
 
-def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
+def blocks_in_reach(longest: np.ndarray, length: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """How many blocks each query has to search, from the block with the longest vectors
+    on: those whose greatest length, times the query's own, can reach ``needed``."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        least = np.where(needed > 1e-6, (needed - 1e-6) / length * (1 - 1e-9), -np.inf)
+    return np.searchsorted(-longest, -least, side="right")
+
+
+def _by_range(rows: DataFrame, blocks: int, order: list, name: str) -> DataFrame:
+    """Number blocks of about equal size in the given order."""
+    return saved(rows.repartitionByRange(blocks, *order).withColumn(name, F.spark_partition_id()), f"search-{name}")
+
+
+def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, query_rows: int = QUERY_BLOCK,
+                       candidate_rows: int = CANDIDATE_BLOCK) -> DataFrame:
     """(query_id, rank, vec_id, score): the k largest inner products of each query
     with candidates of another id; ties go to the smaller vec_id. Both inputs come
     from ``whole_vectors``. A shorter vector counts as filled up with zeros.
 
-    Queries and candidates are dealt into blocks of bounded size, and every query
-    block meets every candidate block in a task of its own.
+    Candidates are cut into blocks by falling length. Every query searches the first
+    block, which gives it a score to beat, and then only the blocks that can hold a
+    better or equal one. Each pair of a query block and a candidate block is a task of
+    its own. One length per candidate block comes to the driver.
     """
-    queries, candidates = saved(queries, "search-queries"), saved(candidates, "search-candidates")
+    length = F.sqrt(F.aggregate("x", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    queries = saved(queries.select("vec_id", "x", length.alias("length")), "search-queries")
+    candidates = saved(candidates.select("vec_id", "x", length.alias("length")), "search-candidates")
     turn = rotation(bounded_sample(candidates, "vec_id", ROTATION_ROWS).select("x").toPandas()["x"])
-    query_blocks = 1 + queries.count() // QUERY_BLOCK
-    candidate_blocks = 1 + candidates.count() // CANDIDATE_BLOCK
+    query_blocks = 1 + queries.count() // query_rows
+    candidates = _by_range(candidates, 1 + candidates.count() // candidate_rows, [F.desc("length"), "vec_id"], "c")
+    blocks = candidates.groupBy("c").agg(F.max("length")).orderBy("c").collect()
+    numbers, longest = np.array([b[0] for b in blocks], int), np.array([b[1] for b in blocks], float)
 
-    def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return rows.select("vec_id", "x", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias(own),
-                           F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
-
-    left = dealt(queries, "q", query_blocks, "c", candidate_blocks).groupBy("q", "c")
-    right = dealt(candidates, "c", candidate_blocks, "q", query_blocks).groupBy("q", "c")
-
-    def search(query_rows: pd.DataFrame, candidate_rows: pd.DataFrame) -> pd.DataFrame:
-        if query_rows.empty or candidate_rows.empty:
+    def search(query_part: pd.DataFrame, candidate_part: pd.DataFrame) -> pd.DataFrame:
+        if query_part.empty or candidate_part.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        return search_block(query_rows, candidate_rows, turn, k)
-
-    found = left.cogroup(right).applyInPandas(search, "query_id long, vec_id long, score long")
+        return search_block(query_part, candidate_part, turn, k)
+
+    def search_cells(left: DataFrame) -> DataFrame:
+        """Search for each query (of block q) in candidate block c."""
+        cells = left.select(F.col("q").alias("query_block"), F.col("c").alias("block")).distinct()
+        right = candidates.select("vec_id", "x", F.col("c").alias("block")).join(cells, "block")
+        return (left.select("vec_id", "x", "needed", "q", "c").groupBy("q", "c")
+                .cogroup(right.groupBy("query_block", "block"))
+                .applyInPandas(search, "query_id long, vec_id long, score long"))
+
+    @F.pandas_udf("array<int>")
+    def other_blocks(length: pd.Series, needed: pd.Series) -> pd.Series:
+        return pd.Series([numbers[1:n] for n in blocks_in_reach(longest, length.to_numpy(), needed.to_numpy())])
+
+    first_block = int(numbers[0]) if len(numbers) else 0
+    found = saved(search_cells(queries.select(
+        "vec_id", "x", F.lit(float("-inf")).alias("needed"), F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).alias("q"),
+        F.lit(first_block).alias("c"))), "search-first")
+    if len(numbers) > 1:
+        to_beat = found.groupBy(F.col("query_id").alias("vec_id")).agg(
+            F.when(F.count("*") >= k, F.min("score").cast("double")).alias("needed"))
+        waiting = (queries.join(to_beat, "vec_id", "left")
+                   .withColumn("needed", F.coalesce("needed", F.lit(float("-inf"))))
+                   .withColumn("others", other_blocks("length", "needed")).where(F.size("others") > 0))
+        # Queries that search equally far share blocks, so that whole pairs of blocks drop out.
+        waiting = _by_range(waiting, query_blocks, [F.size("others"), "vec_id"], "q")
+        found = found.unionByName(search_cells(waiting.withColumn("c", F.explode("others"))))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
