@@ -39,9 +39,13 @@ from .lookup import lookup_join
 # installed, so the functions of this module travel with the job by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_ROWS = 512
-# Largest number of doubles held by one difference tensor in a task.
+# Rows of a group are copied once per block of the other side, so blocks are as large as
+# a task can hold: 16,384 careers of ten seasons are 12 MB.
+BLOCK_ROWS = 16_384
+# Largest number of doubles held by one matrix of distances or differences in a task.
 CHUNK_VALUES = 4_000_000
+# Bound of the rounding error of a squared distance, relative to the squared lengths.
+ROUNDING = 1e-12
 
 
 def hash_unit(col: Column, seed: int) -> Column:
@@ -87,24 +91,44 @@ def closest_in_cell(names: np.ndarray, vectors: np.ndarray, cand_names: np.ndarr
     Returns (query index, candidate index, distance) triples sorted per query
     by distance, then candidate name.  NaN distances are dropped and, with
     ``skip_same_name``, so is a candidate with the query's own name.
+
+    One matrix product gives all squared distances but for rounding.  Only pairs
+    that could be among the closest, given the largest rounding error, are then
+    measured by their differences.
     """
     order = np.argsort(cand_names, kind="stable")
-    cand_names, cand_vectors = cand_names[order], cand_vectors[order]
+    order = order[~np.isnan(cand_vectors[order]).any(axis=1)]
+    cand_vectors = cand_vectors[order]
+    codes = pd.factorize(np.concatenate([names, cand_names]))[0]
+    own, other = codes[:len(names)], codes[len(names):][order]
+    asked = np.flatnonzero(~np.isnan(vectors).any(axis=1))
     width = vectors.shape[1]
-    step = max(1, CHUNK_VALUES // max(1, cand_vectors.shape[0] * width))
-    rows, cols, dists = [], [], []
-    for start in range(0, vectors.shape[0], step):
-        diff = vectors[start:start + step, None, :] - cand_vectors[None, :, :]
-        dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff)) / np.sqrt(width)
+    squares = np.einsum("ij,ij->i", cand_vectors, cand_vectors)
+    step = max(1, CHUNK_VALUES // max(1, len(order)))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for start in range(0, len(asked) if len(order) else 0, step):
+        rows = asked[start:start + step]
+        query = vectors[rows]
+        rough = squares - 2 * (query @ cand_vectors.T)
+        if skip_same_name:
+            rough[own[rows, None] == other] = np.inf
+        error = ROUNDING * (np.einsum("ij,ij->i", query, query) + squares.max())
+        last = min(k_top, len(order)) - 1
+        limit = np.partition(rough, last, axis=1)[:, last] + 2 * error
+        i, j = np.nonzero(~(rough > limit[:, None]))
         if skip_same_name:
-            dist[names[start:start + step, None] == cand_names[None, :]] = np.nan
-        # argsort puts NaN last and, being stable, keeps name order among ties.
-        best = np.argsort(dist, axis=1, kind="stable")[:, :k_top]
-        picked = np.take_along_axis(dist, best, axis=1)
-        keep = ~np.isnan(picked)
-        rows.append(np.nonzero(keep)[0] + start)
-        cols.append(order[best[keep]])
-        dists.append(picked[keep])
+            differ = own[rows[i]] != other[j]
+            i, j = i[differ], j[differ]
+        dist = np.empty(len(i))
+        piece = max(1, CHUNK_VALUES // width)
+        for at in range(0, len(i), piece):
+            diff = query[i[at:at + piece]] - cand_vectors[j[at:at + piece]]
+            dist[at:at + piece] = np.sqrt(np.einsum("ij,ij->i", diff, diff)) / np.sqrt(width)
+        ranked = np.lexsort((j, dist, i))  # j follows the names; NaN comes last
+        i, j, dist = i[ranked], j[ranked], dist[ranked]
+        keep = (np.arange(len(i)) - np.searchsorted(i, i) < k_top) & ~np.isnan(dist)
+        found.append((rows[i[keep]], order[j[keep]], dist[keep]))
+    rows, cols, dists = zip(*found)
     return np.concatenate(rows), np.concatenate(cols), np.concatenate(dists)
 
 

@@ -51,6 +51,22 @@ def test_cell_kernel_can_keep_the_same_name():
     assert list(zip(qi, ci, dist)) == [(0, 0, 0.0), (1, 1, 0.0)]
 
 
+def test_players_of_a_group_that_fits_a_task_are_copied_once(spark):
+    players = spark.range(6000).select(F.lit("L").alias("league"), F.col("id").cast("string").alias("name"))
+    other = players.select(F.col("league").alias("l"), F.col("name").alias("n"))
+    left, right, _ = neighbours.block_grid(players, other, ["league"], "name", right_names=["l", "n"])
+    assert left.count() == right.count() == 6000
+
+
+def test_cell_kernel_tells_close_candidates_apart_far_from_the_origin():
+    rng = np.random.default_rng(3)
+    vectors = 1e6 + rng.integers(0, 3, size=(60, 4)) * 1e-3
+    names = np.array([f"p{i:02d}" for i in range(60)], dtype=object)
+    got = neighbours.closest_in_cell(names, vectors, names, vectors, 5)
+    want = brute_force(list(names), vectors.tolist(), list(names), vectors.tolist(), 5)
+    assert np.allclose(got[2], [d for _, _, d in want], rtol=1e-12, atol=0) and len(got[0]) == len(want)
+
+
 def rows_of(df):
     return sorted((r.league, r.experience, r.name, r.rank, r.similar_player, round(r.similarity_score, 9))
                   for r in df.collect())
