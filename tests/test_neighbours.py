@@ -130,6 +130,14 @@ def test_most_neighbours_are_found_in_a_large_group(spark):
     assert hits >= 0.9 * 500 * 5
 
 
+def test_a_group_that_fits_a_task_is_searched_whole(spark):
+    vectors = np.random.default_rng(5).normal(size=(3000, 9))  # made-up careers of one season
+    df = spark.createDataFrame(pd.DataFrame({"league": "L", "name": [f"p{i:04d}" for i in range(3000)], "k": 0,
+                                             "vector": list(vectors)}),
+                               "league string, name string, k int, vector array<double>")
+    assert rows_of(similarity.approx_nearest_careers(df)) == rows_of(similarity.nearest_careers(df))
+
+
 def test_nearest_plan_has_no_row_at_a_time_python(spark, small_dir):
     text = spark.sparkContext._jvm.PythonSQLUtils.explainString(
         typed_feed.approx_nearest_careers(spark, small_dir)._jdf.queryExecution(), "formatted")
