@@ -286,6 +286,20 @@ def test_quality_and_language_on_held_out_rows(spark):
     assert quality.train(df.limit(0), df.limit(0)) is None and not language.train(df.limit(0))["languages"]
 
 
+def test_quality_weighs_every_pair_of_a_good_and_a_bad_document(spark):
+    rng = np.random.default_rng(5)  # made-up features that tell good from bad only in part
+    good = rng.random(150) < 0.7
+    x = rng.normal(size=(150, quality.FEATURES)) + 0.4 * good[:, None]
+    rows = spark.createDataFrame([(bool(g), v.tolist()) for g, v in zip(good, x)], "good boolean, features array<double>")
+    model = quality.fit_preferences(rows)
+    weights, z = model["weights"] * x.std(0), (x - x.mean(0)) / x.std(0)
+    lead = (z[good][:, None] - z[~good]).reshape(-1, quality.FEATURES)
+    slope = lead.T @ (1 / (1 + np.exp(lead @ weights))) / len(lead) - 1e-3 * weights
+    assert np.abs(slope).max() < 1e-4
+    assert abs(model["cut"] - np.quantile(z @ weights, 1 - good.mean())) < 1e-6
+    assert quality.fit_preferences(rows.where("good")) is None
+
+
 def test_rare_languages_are_learned_from_a_bounded_sample(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(words(rng, 10)), "common") for i in range(2000)]
