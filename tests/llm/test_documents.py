@@ -254,6 +254,15 @@ def test_personal_data_in_forms_beyond_the_exact_rules(spark):
     assert "call: [PHONE] " in redacted and "write: [EMAIL] " in redacted
 
 
+def test_personal_data_is_learned_from_all_documents(spark):
+    # Made-up numbers: one plain and one exact form in each of a few texts among many without any.
+    texts = spark.range(300).select("id", F.format_string("call: +49 30 %08d or order 7%011d", "id", "id").alias("text"))
+    others = spark.range(1000, 60_000).select("id", F.lit("nothing here").alias("text"))
+    few, many = (personal_data.train(df.withColumnRenamed("id", "doc_id")) for df in (texts, texts.unionByName(others)))
+    assert few["thresholds"].keys() == many["thresholds"].keys() != set()
+    assert all(abs(few["thresholds"][k] - many["thresholds"][k]) < 1e-9 for k in few["thresholds"])
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(words(random.Random(9), 60))
     rows = [(1, text, "a"), (1, text, "a"), (None, text, "b"), (2, text + " more", "c"), (3, "other words here", "d"),
