@@ -138,6 +138,26 @@ def test_a_group_that_fits_a_task_is_searched_whole(spark):
     assert rows_of(similarity.approx_nearest_careers(df)) == rows_of(similarity.nearest_careers(df))
 
 
+def test_pairs_of_many_blocks_equal_all_pairs(spark):
+    rng = np.random.default_rng(9)  # made-up careers of one to four seasons, one with an unknown score
+    careers = {f"p{i:02d}": rng.normal(size=(1 + i % 4, 9)).round(2).tolist() for i in range(23)}
+    careers["p07"][2][4] = None
+    rows = [("L", n, k, 1990 + i + k, sum(c[:k + 1], [])) for i, (n, c) in enumerate(careers.items()) for k in range(len(c))]
+    vectors = spark.createDataFrame(rows, "league string, name string, k int, year int, vector array<double>")
+    want = {}
+    for _, a, k, year, v in rows:
+        for _, b, other, _, w in rows:
+            if a != b and k == other:
+                want[k, year, a, b] = None if None in v + w else math.dist(v, w) / math.sqrt(len(v))
+    some = ["p03", "p07", "p11"]
+    for left in (None, vectors.where(F.col("name").isin(some))):
+        found = similarity.career_pairs(vectors, TYPED, block_rows=6, left=left).collect()
+        got = {(r.experience, r.year, r.name, r.similar_player): r.similarity_score for r in found}
+        expected = {p: d for p, d in want.items() if left is None or p[2] in some or p[3] in some}
+        assert len(found) == len(got) and got.keys() == expected.keys()
+        assert all(got[p] == (d if d is None else pytest.approx(d, rel=1e-12)) for p, d in expected.items())
+
+
 def test_nearest_plan_has_no_row_at_a_time_python(spark, small_dir):
     text = spark.sparkContext._jvm.PythonSQLUtils.explainString(
         typed_feed.approx_nearest_careers(spark, small_dir)._jdf.queryExecution(), "formatted")
