@@ -1,7 +1,6 @@
 """Column expressions shared by the operators; all are built-in Spark SQL."""
 
 from .columns import (
-    first_bad_index,
     group_summary,
     null_if_nan,
     prefixed_summary,
@@ -12,7 +11,6 @@ from .columns import (
 )
 
 __all__ = [
-    "first_bad_index",
     "group_summary",
     "null_if_nan",
     "prefixed_summary",
