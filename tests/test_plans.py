@@ -47,3 +47,8 @@ def test_narrow_query_reads_few_columns(spark, small_dir):
     read_schema = [line for line in text.splitlines() if line.startswith("ReadSchema")][0]
     fields = read_schema.split("struct<", 1)[1].rstrip(">").split(",")
     assert [f.split(":")[0] for f in fields] == ["league", "year", "name"], read_schema
+
+
+def test_scored_players_are_not_shuffled(spark, small_dir):
+    text = plan(spark, season_files.players_from_lines(season_files.tagged_lines(spark, small_dir)))
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
