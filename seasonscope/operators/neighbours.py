@@ -31,8 +31,9 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from ..session import saved
 from .lookup import lookup_join
 
 # The cell kernel runs in Python workers, which need not have this package
@@ -72,7 +73,8 @@ def block_grid(left: DataFrame, right: DataFrame, groups: list[str], name: str,
             F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(block_rows))).cast("int").alias(alias))
         return counted.select(*[F.col(k).alias(g) for k, g in zip(keys, groups)], alias)
 
-    sizes = blocks(left, groups, "_nl").join(blocks(right, right_groups, "_nr"), groups)
+    # Saved first: Spark then knows how small the table is and does not shuffle the rows to join it.
+    sizes = saved(blocks(left, groups, "_nl").join(blocks(right, right_groups, "_nr"), groups), "blocks")
     own = F.pmod(F.xxhash64(F.col(name)), F.col("_nl")).cast("int")
     q = lookup_join(left, sizes, groups).select(
         "*", own.alias("_bl"), F.explode(F.sequence(F.lit(0), F.col("_nr") - 1)).alias("_br"))
@@ -172,6 +174,50 @@ def closest_candidates(left: DataFrame, right: DataFrame, groups: list[str], nam
     return q.groupBy(*keys).cogroup(c.groupBy(*cand_keys)).applyInPandas(cell, schema)
 
 
+def _padded(vectors: pd.Series) -> np.ndarray:
+    """Vectors of different lengths as the rows of one matrix, filled up with NaN."""
+    lengths = vectors.map(len).to_numpy()
+    rows = np.full((len(lengths), lengths.max()), np.nan)
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = np.concatenate(vectors.to_list()).astype(np.float64)
+    return rows
+
+
+def closest_careers(careers: DataFrame, league: str, name: str, width: int, k_top: int = 5,
+                    block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """:func:`closest_candidates` of every player among all others of the league, at each
+    ordinal that both list in ``ks``.
+
+    ``careers`` has one row per player.  Its ``vector`` holds ``width`` scores a season, so
+    that of ordinal ``k`` is its beginning.  Careers are sent to a task once for all
+    ordinals, instead of once more for every season played.
+    """
+    columns = [league, name, "ks", "vector"]
+    q, c, keys = block_grid(careers.select(*columns), careers.select(*[F.col(x).alias(f"_c_{x}") for x in columns]),
+                            [league], name, block_rows, right_names=[f"_c_{league}", f"_c_{name}"])
+    schema = StructType([careers.schema[league], StructField("k", IntegerType()), StructField(name, StringType()),
+                         StructField("similar_player", StringType()), StructField("similarity_score", DoubleType())])
+    out_cols = schema.names
+
+    def cell(key, query: pd.DataFrame, cand: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({x: pd.Series(dtype=object) for x in out_cols})]
+        if query.empty or cand.empty:
+            return found[0]
+        sides = []
+        for rows, prefix in ((query, ""), (cand, "_c_")):
+            ks = rows[f"{prefix}ks"]
+            sides.append((rows[prefix + name].to_numpy(dtype=object), _padded(rows[f"{prefix}vector"]),
+                          np.repeat(np.arange(len(rows)), ks.map(len)), np.concatenate(ks.to_list())))
+        (names, vectors, owner, k_of), (cand_names, cand_vectors, cand_owner, cand_k_of) = sides
+        for k in np.intersect1d(k_of, cand_k_of):
+            mine, theirs, end = owner[k_of == k], cand_owner[cand_k_of == k], width * (int(k) + 1)
+            qi, ci, dist = closest_in_cell(names[mine], vectors[mine, :end], cand_names[theirs],
+                                           cand_vectors[theirs, :end], k_top)
+            found.append(pd.DataFrame(dict(zip(out_cols, (key[0], int(k), names[mine][qi], cand_names[theirs][ci], dist)))))
+        return pd.concat(found[1:] or found)
+
+    return q.groupBy(*keys).cogroup(c.groupBy(f"_c_{league}", "_bl", "_br")).applyInPandas(cell, schema)
+
+
 def keep_closest(rows: DataFrame, groups: list[str], name: str, k_top: int) -> DataFrame:
     """Rank candidates per (group, name) and keep the first ``k_top``; Spark
     cuts each task's rows to the first ``k_top`` before the window shuffles."""

@@ -138,6 +138,20 @@ def test_a_group_that_fits_a_task_is_searched_whole(spark):
     assert rows_of(similarity.approx_nearest_careers(df)) == rows_of(similarity.nearest_careers(df))
 
 
+def test_careers_are_compared_at_every_ordinal_from_one_row_per_player(spark):
+    rng = np.random.default_rng(13)  # made-up careers of one to four seasons, one with an unknown score
+    seasons = {f"p{i:02d}": rng.normal(size=(1 + i % 4, 9)).tolist() for i in range(30)}
+    seasons["p06"][1][3] = None
+    careers = spark.createDataFrame([("L", n, list(range(len(c))), sum(c, [])) for n, c in seasons.items()],
+                                    "league string, name string, ks array<int>, vector array<double>")
+    vectors = spark.createDataFrame([("L", n, k, sum(c[:k + 1], [])) for n, c in seasons.items() for k in range(len(c))],
+                                    "league string, name string, k int, vector array<double>")
+    for block_rows in (100, 7):
+        found = neighbours.keep_closest(neighbours.closest_careers(careers, "league", "name", 9, 5, block_rows),
+                                        ["league", "k"], "name", 5).withColumnRenamed("k", "experience")
+        assert rows_of(found) == rows_of(similarity.nearest_careers(vectors))
+
+
 def test_pairs_of_many_blocks_equal_all_pairs(spark):
     rng = np.random.default_rng(9)  # made-up careers of one to four seasons, one with an unknown score
     careers = {f"p{i:02d}": rng.normal(size=(1 + i % 4, 9)).round(2).tolist() for i in range(23)}
