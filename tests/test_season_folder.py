@@ -2,9 +2,10 @@
 
 import os
 
+from seasonscope.operators import cleaning
 from seasonscope.plans import season_files
 from seasonscope.sources import season_files as sf
-from seasonscope.spec import FILE_HEADER
+from seasonscope.spec import FILE_HEADER, FILES
 
 HEADER = ",".join(FILE_HEADER)
 
@@ -51,3 +52,17 @@ def test_players_of_a_folder_equal_those_of_a_table(spark, tmp_path):
     expected = season_files.players_from_lines(sf.tag_season_lines(table))
     found = season_files.build_players_from_folder(spark, str(tmp_path / "files"))
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect())) and found.count() == 8
+
+
+def test_player_seasons_are_chosen_by_short_lines_and_then_parsed(spark):
+    # Made up for the test: a traded player, a repeated line with a marker, and a malformed line.
+    rest = ",1,1,1.0,2.5" + ",1.0" * 20 + ",7.5"
+    texts = ["1,Ann Example,C,20,AAA" + rest, "1,Ann Example*,PG,20,TOT" + rest, "2,Bob Example*,C*,,BBB" + rest,
+             "2,Bob Example,C,,BBB" + rest, "3,Cy Example,C,x,BBB" + rest]
+    tagged = spark.createDataFrame([("AA", 2000, "f", i, t) for i, t in enumerate(texts)],
+                                   "league string, year int, file_name string, line_no int, line string")
+    kept = cleaning.preferred_lines(sf.keyed_lines(tagged), FILES)
+    assert kept.columns == ["league", "year", "name", "age", "line"]
+    rows = {r["name"]: r for r in season_files.clean_panel(tagged).collect()}
+    assert {n: (r["position"], r["age"], r["team"], r["mp"], r["fg"], r["pts"]) for n, r in rows.items()} == {
+        "Ann Example": ("PG", 20, "TOT", 1.0, 2.5, 7.5), "Bob Example": ("C", None, "BBB", 1.0, 2.5, 7.5)}
